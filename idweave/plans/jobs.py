@@ -428,3 +428,18 @@ def repeat_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     from idweave.operators.learning import repeat_purchase_propensity as model
     lay = Layers(spark, root)
     return model(lay.orders_latest, lay.events_latest)
+
+
+# --- scheduled refresh --------------------------------------------------------------------
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every successful scheduled refresh; row count of each stored table afterwards."""
+    from idweave.plans.refresh import replay_successful_runs
+    return replay_successful_runs(spark, root).table_counts()
+
+
+def refresh_restart_after_failure(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every attempt, failed ones stopping after bronze; the final state must match."""
+    from idweave.plans.refresh import replay_with_failures
+    return replay_with_failures(spark, root).table_counts()

@@ -21,6 +21,7 @@ RUNS = [
     (2, dt.date(2024, 1, 14), 1, ts("01-15 02:00"), ts("01-15 02:10"), "success"),
     (3, dt.date(2024, 2, 19), 1, ts("02-20 02:00"), ts("02-20 02:01"), "failed"),
     (4, dt.date(2024, 2, 19), 2, ts("02-20 02:05"), ts("02-20 02:10"), "success"),
+    (5, dt.date(2024, 3, 4), 1, ts("03-05 02:00"), ts("03-05 02:10"), "success"),
 ]
 SWAPS = [
     ("A", "B", ts("01-10 00:00"), ts("01-11 03:00"), LOAD),
@@ -41,8 +42,8 @@ ORDERS = [
 ]
 
 
-@pytest.fixture
-def root(write_raw):
+def golden_tables(write_raw):
+    """Write the scenario's raw tables; returns their root folder."""
     return write_raw(
         raw_user_events=[(e, " View ", u, "dv-1", "ss-1", "SKU-00001", t, ts("03-02 00:00"), LOAD)
                          for e, u, t in EVENTS],
@@ -53,6 +54,11 @@ def root(write_raw):
     )
 
 
+@pytest.fixture
+def root(write_raw):
+    return golden_tables(write_raw)
+
+
 def test_history_versions(spark, root):
     got = sorted((r.user_id, r.unified_customer_id, r.valid_from, r.valid_to)
                  for r in jobs.identity_history(spark, root).collect())
