@@ -83,7 +83,9 @@ class Layers:
     @cached_property
     def paths(self) -> DataFrame:
         """Every simple swap path over the final edges."""
-        return I.holding_at(self.versioned_paths, self._final_run)
+        if "versioned_paths" in self.__dict__:
+            return I.holding_at(self.versioned_paths, self._final_run)
+        return I.enumerate_paths(cut_lineage(I.edge_versions(self.raw.identity_map, None)))
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -93,7 +95,16 @@ class Layers:
 
     @cached_property
     def current_segments(self) -> DataFrame:
-        return I.holding_at(self.segments, self._final_run, lo="seg_from", hi="seg_to")
+        """The mapping that sees every delivery.
+
+        When the run timeline is already resolved (history is needed too), its
+        last run is that mapping; otherwise a single-run resolution is cheaper.
+        """
+        if "segments" in self.__dict__:
+            return I.holding_at(self.segments, self._final_run, lo="seg_from", hi="seg_to")
+        versions = cut_lineage(I.edge_versions(self.raw.identity_map, None))
+        return cut_lineage(I.identity_segments(self.raw.identity_map, self.raw.customers, None, self.default_from,
+                                               versions=versions))
 
     @cached_property
     def identity_current(self) -> DataFrame:
