@@ -25,7 +25,8 @@ windows therefore yields the mapping at every run; ``runs=None`` is the
 special case of a single run that sees everything.
 
 Paths are enumerated with a driver loop of equi-joins (one join per hop),
-each round cut from its lineage with a reliable checkpoint.  Path counts grow
+each round stored as Parquet under the shared checkpoint folder so the
+plan never grows with the number of hops.  Path counts grow
 with chain length (a line of d edges has d(d+1)/2 paths), not with the number
 of users, and the per-start work is bounded by that start's own paths.
 """
