@@ -93,7 +93,7 @@ def write_frames(path: str, documents: Iterable[tuple[object, bytes]]) -> tuple[
     """Write ``(id, bytes)`` in the given order; return the number of documents and of plain bytes."""
     store, inner = open_store(path)
     compressor, frames, ids = zstandard.ZstdCompressor(level=3), [], []
-    with store.open_output_stream(inner) as out:
+    with store.open_output_stream(inner, compression=None) as out:
         def add(data: bytes) -> None:
             packed = compressor.compress(data)
             out.write(packed)
