@@ -1,12 +1,12 @@
 """Similarity join on word n-grams: which texts share enough of their shingles, and which groups they form.
 
 A T-occurrence search after DivideSkip.  Two sets of a and b shingles whose Jaccard
-similarity reaches the threshold have T = ceil(threshold * (a + b) / (1 + threshold))
-shingles in common.  Every set splits its inverted lists in two: its rarest shingles
-are *short* lists, the rest are *long* ones.  A partner must occur in some short list of
-both sets, and in at least T minus the number of long lists.  So only short lists are
-merged; pairs with too few occurrences go, and the rest are settled by binary probes
-for the shingles of the long lists.
+similarity reaches the threshold t have T = t * (a + b) / (1 + t) shingles in common.
+The inverted list of a single shingle may be very long, as many texts share a line or a
+passage, and merging such lists costs most.  So short lists are made first: one for each
+run of about five shingles, of which linked sets always share some.  Only these are
+merged.  For the pairs that they give, the long lists are settled by binary probes for
+each shingle, and pairs with T occurrences or more are links.
 """
 
 from __future__ import annotations
@@ -46,26 +46,47 @@ def set_key(shingles: np.ndarray) -> bytes:
     return np.array([once.sum(dtype=np.uint64), mixed(once).sum(dtype=np.uint64)], ">u8").tobytes()
 
 
-def frequent_shingles(docs: DataFrame, words: int, one_in: int = 1000) -> np.ndarray:
-    """Shingles found in over one in ``one_in`` of the texts, sorted.
+def size_classes(percent: int) -> Iterator[tuple[int, int]]:
+    """``(largest size, most differences)`` of each class of set sizes, smallest first.
 
-    Each Arrow batch (at most 10,000 texts) passes on what is frequent in itself, so the
-    result has at most ``one_in`` times as many shingles as a text has on average,
-    however many texts there are.  It only decides the order of the lists: any choice
-    gives the same links.
+    Sizes in one class, or in neighbouring ones, are all that can reach the threshold.
+    The differences are those of a linked pair whose smaller set is in the class.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            every = [s for block in blocks(batch, "text") for s in shingle_sets(block, words)]
-            shingles, texts = np.unique(np.concatenate(every), return_counts=True)
-            often = texts > max(2, len(batch) // one_in)
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(texts[often]),
-                                              pa.array(np.full(often.sum(), len(batch)))], ["shingle", "texts", "of"])
+    least = 1
+    while True:
+        largest = 100 * least // percent
+        yield largest, (100 - percent) * (largest + 100 * largest // percent) // (100 + percent)
+        least = largest + 1
+
 
-    found = docs.select("text").mapInArrow(run, "shingle long, texts long, of long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
-    least = max(8, docs.count() // one_in // 4)
-    return np.sort(np.array([r[0] for r in found.filter(F.col("texts") >= least).select("shingle").toLocalIterator()],
-                            np.int64).view(np.uint64))
+def run_hashes(shingles: np.ndarray, percent: int, classes: list[tuple[int, int]]) -> np.ndarray:
+    """Hashes of runs of shingles such that linked sets have at least one in common.
+
+    Hash space is cut into more ranges than a linked pair has differences, so some range
+    holds the same shingles in both sets.  Ranges without shingles say nothing; spare
+    ranges make up for a few of them, and a set with more adds the runs of another cut.
+    """
+    own = next(i for i, (largest, _) in enumerate(classes) if largest >= len(shingles))
+    found = []
+    for number in range(max(0, own - 1), own + 1):
+        differences = classes[number][1]
+        if not differences:
+            continue  # only equal sets link, and these are one node already
+        spare = 1 + differences // 30
+        ranges = differences + 1 + spare
+        for cut in range(4):
+            ordered = np.sort(mixed(shingles + np.uint64(cut))) if cut else shingles
+            place = ((ordered >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+            runs, kept = np.add.reduceat(mixed(ordered), first), place[first]
+            enough = len(first) >= ranges - spare
+            if not enough and cut == 3:
+                empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), kept)
+                runs, kept = np.concatenate([runs, np.zeros(len(empty), np.uint64)]), np.concatenate([kept, empty])
+            found.append(mixed(runs + mixed(kept + np.uint64((4 * number + cut) << 32))))
+            if enough:
+                break
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = 4,
@@ -81,56 +102,55 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     Equal sets are one node from the start, so copies never meet each other.  Near copies
     are linked in rounds: first each short list is compared with one of its members, and
-    only lists whose members are still in different groups go on, with 32 times as many
+    only lists whose members are still in different groups go on, with 8 times as many
     members each time.  A list is settled when one group holds it or each pair in it
     was compared, so no link between groups is missed and copies don't multiply.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    broadcast = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))
 
     def make() -> Callable[[pa.RecordBatch], dict[str, pa.Array]]:
-        frequent = broadcast.value
+        more, classes = size_classes(percent), []
 
         def columns(block: pa.RecordBatch) -> dict[str, pa.Array]:
-            sizes, keys, short, seen = [], [], [], set()
+            sizes, keys, runs, seen = [], [], [], set()
             for s in shingle_sets(block, words):
+                while not classes or classes[-1][0] < len(s):
+                    classes.append(next(more))
                 key = set_key(s) if len(s) else None
                 sizes.append(len(s))
                 keys.append(key)
-                if key is None or key in seen:
-                    short.append(None)
-                    continue
+                runs.append(None if key is None or key in seen else run_hashes(s, percent, classes).view(np.int64))
                 seen.add(key)
-                often = np.isin(s, frequent) if len(frequent) else np.zeros(len(s), bool)
-                n_short = len(s) + (-percent * len(s) // 100) + 1
-                short.append(np.concatenate([s[~often], s[often]])[:n_short].view(np.int64))
             return {"n_shingles": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()),
-                    "short": pa.array(short, pa.list_(pa.int64()))}
+                    "runs": pa.array(runs, pa.list_(pa.int64()))}
         return columns
 
-    rows = cut_lineage(map_text(docs, ["id"], "text", "n_shingles long, set_key binary, short array<long>", make))
-    sets = cut_lineage(rows.filter("short IS NOT NULL").groupBy("set_key").agg(
-        F.first("n_shingles").alias("n"), F.first("short").alias("short"), F.min("id").alias("any_id")))
-    lists = cut_lineage(
-        sets.select(F.explode("short").alias("shingle"), "set_key", "n")
-        .selectExpr("*", "count(*) OVER (PARTITION BY shingle) AS length").filter("length > 1")
-        .selectExpr("shingle", "set_key", "n", "row_number() OVER (PARTITION BY shingle ORDER BY set_key) AS place"))
+    rows = cut_lineage(map_text(docs, ["id"], "text", "n_shingles long, set_key binary, runs array<long>", make))
+    sets = rows.filter("runs IS NOT NULL").groupBy("set_key").agg(
+        F.first("n_shingles").alias("n"), F.first("runs").alias("runs"), F.min("id").alias("any_id"))
+    shared = cut_lineage(
+        sets.select(F.explode("runs").alias("run"), "set_key", "n", "any_id")
+        .selectExpr("*", "count(*) OVER (PARTITION BY run) AS length").filter("length > 1"))
+    # The text that others were copied from shares most with them, so it comes first in each list.
+    common = shared.groupBy("set_key").agg(F.sum("length").alias("common"))
+    lists = cut_lineage(shared.join(common, "set_key").selectExpr(
+        "run", "set_key", "n", "any_id", "row_number() OVER (PARTITION BY run ORDER BY common DESC, set_key) AS place"))
 
     links = groups = None
     done, until = 0, 1
     while True:
         open_lists = lists if groups is None else cut_lineage(
             lists.join(groups, F.col("set_key") == F.col("node"), "left")
-            .select("shingle", "set_key", "n", "place", F.coalesce("component", "set_key").alias("component"))
-            .selectExpr("*", "min(component) OVER (PARTITION BY shingle) AS lowest",
-                        "max(component) OVER (PARTITION BY shingle) AS highest", "max(place) OVER (PARTITION BY shingle) AS last")
+            .select("run", "set_key", "n", "any_id", "place", F.coalesce("component", "set_key").alias("component"))
+            .selectExpr("*", "min(component) OVER (PARTITION BY run) AS lowest",
+                        "max(component) OVER (PARTITION BY run) AS highest", "max(place) OVER (PARTITION BY run) AS last")
             .filter(f"lowest != highest AND last > {done + 1}").drop("lowest", "highest", "last"))
         if open_lists.isEmpty():
             break
-        found = _links(docs, words, percent, sets, _candidates(open_lists, done, until, percent))
+        found = _links(docs, words, percent, _candidates(open_lists, done, until, percent))
         links = found if links is None else links.union(found)
         groups = cut_lineage(connected_components(links))
-        done, until = until, until * 32
+        done, until = until, until * 8
     result = rows.select("id", "n_shingles", "set_key")
     if groups is not None:
         result = result.join(groups, F.col("set_key") == F.col("node"), "left").withColumn(
@@ -143,28 +163,20 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
 
 def _candidates(lists: DataFrame, done: int, until: int, percent: int) -> DataFrame:
-    """Pairs of sets of fitting sizes where one is among the members ``done`` to ``until`` of a common short list."""
+    """Pairs of sets of fitting sizes where one is among the members ``done`` to ``until`` of a list."""
     grouped = "component" in lists.columns
     hubs = lists.filter(f"place > {done} AND place <= {until}").select(
-        "shingle", F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"),
+        "run", F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("any_id").alias("id_a"), F.col("place").alias("place_a"),
         *([F.col("component").alias("component_a")] if grouped else []))
-    return (lists.join(hubs, "shingle")
+    return (lists.join(hubs, "run")
             .filter("place > place_a").filter(f"100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
             .filter("component != component_a" if grouped else "true")
-            .select("a", F.col("set_key").alias("b")).distinct())
+            .select("a", F.col("set_key").alias("b"), "id_a", F.col("any_id").alias("id_b")).dropDuplicates(["a", "b"]))
 
 
-def _links(docs: DataFrame, words: int, percent: int, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, words: int, percent: int, pairs: DataFrame) -> DataFrame:
     """Those pairs whose sets reach the threshold."""
-    side = {x: sets.select(F.col("set_key").alias(x), F.col("n").alias(f"n_{x}"), F.col("short").alias(f"short_{x}"),
-                           F.col("any_id").alias(f"id_{x}")) for x in "ab"}
-    # A shingle of both sets is in both short parts, or in the long part of the set with fewer lists left: so the
-    # occurrences in short lists and the larger long part bound the overlap.
-    likely = cut_lineage(
-        pairs.join(side["a"], "a").join(side["b"], "b")
-        .withColumn("found", F.size(F.array_intersect("short_a", "short_b")))
-        .withColumn("long", F.greatest(F.col("n_a") - F.size("short_a"), F.col("n_b") - F.size("short_b")))
-        .filter(f"{100 + percent} * (found + long) >= {percent} * (n_a + n_b)").select("a", "b", "id_a", "id_b"))
+    likely = cut_lineage(pairs)
     ids = cut_lineage(likely.select(F.col("id_a").alias("wanted")).union(likely.select("id_b")).distinct())
     few = ids.count() <= BROADCAST_IDS
     wanted = docs.join(F.broadcast(ids) if few else ids, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
