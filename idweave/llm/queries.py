@@ -13,9 +13,11 @@ from idweave.llm.chat_format import maximal_conversations, render_chats
 from idweave.llm.decontaminate import benchmark_hits
 from idweave.llm.jaccard_join import jaccard_groups
 from idweave.llm.language_id import identify_languages, train_languages
+from idweave.llm.lattice_dedup import duplicate_vectors
 from idweave.llm.piece_codec import encode_pieces
 from idweave.llm.secret_scan import PATTERNS, find_secrets, labelled_samples, train_character_models
 from idweave.llm.token_files import read_token_files, write_token_files
+from idweave.llm.toxicity import score_toxicity, train_toxicity
 from idweave.session import ensure_checkpoint_dir
 
 
@@ -76,3 +78,17 @@ def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate embeddings of one label, their groups, and which row of each group to keep."""
+    found = duplicate_vectors(table(spark, root, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = table(spark, root, "documents")
+    model = train_toxicity(docs.filter(~held_out("doc_id")), table(spark, root, "labels").filter(~held_out("doc_id")))
+    found = score_toxicity(docs, model, ["doc_id"])
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
