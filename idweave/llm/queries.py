@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from idweave.llm.arrow_text import held_out
 from idweave.llm.chat_format import maximal_conversations, render_chats
 from idweave.llm.decontaminate import benchmark_hits
+from idweave.llm.html_text import main_text, train_labeller
 from idweave.llm.jaccard_join import jaccard_groups
 from idweave.llm.language_id import identify_languages, train_languages
 from idweave.llm.lattice_dedup import duplicate_vectors
@@ -92,3 +93,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = train_toxicity(docs.filter(~held_out("doc_id")), table(spark, root, "labels").filter(~held_out("doc_id")))
     found = score_toxicity(docs, model, ["doc_id"])
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = table(spark, root, "pages")
+    return main_text(pages, train_labeller(pages), ["page_id", "url"]).withColumn("n_chars", F.length("text").cast("long"))
