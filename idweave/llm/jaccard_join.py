@@ -89,6 +89,15 @@ def run_hashes(shingles: np.ndarray, percent: int, classes: list[tuple[int, int]
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 256 parts of hash space holds an odd number of the shingles, as bits of four integers.
+
+    Two sets differ in at least as many shingles as these bits differ, which rules out most
+    pairs that merely share a passage before their sets are read.
+    """
+    return np.packbits((np.bincount(shingles & np.uint64(255), minlength=256) & 1).astype(bool)).view(np.int64)
+
+
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = 4,
                    percent: int = 85) -> DataFrame:
     """``(id, n_shingles, component_id)`` for every row of ``docs``.
@@ -101,10 +110,9 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     text still links others.
 
     Equal sets are one node from the start, so copies never meet each other.  Near copies
-    are linked in rounds: first each short list is compared with one of its members, and
-    only lists whose members are still in different groups go on, with 8 times as many
-    members each time.  A list is settled when one group holds it or each pair in it
-    was compared, so no link between groups is missed and copies don't multiply.
+    are linked in two rounds: each short list is first compared with one of its members,
+    which joins nearly all of each group; then the pairs still in different groups are
+    compared, so no link between groups is missed and copies don't multiply.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
 
@@ -112,7 +120,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         more, classes = size_classes(percent), []
 
         def columns(block: pa.RecordBatch) -> dict[str, pa.Array]:
-            sizes, keys, runs, seen = [], [], [], set()
+            sizes, keys, runs, odd, seen = [], [], [], [], set()
             for s in shingle_sets(block, words):
                 while not classes or classes[-1][0] < len(s):
                     classes.append(next(more))
@@ -120,58 +128,47 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                 sizes.append(len(s))
                 keys.append(key)
                 runs.append(None if key is None or key in seen else run_hashes(s, percent, classes).view(np.int64))
+                odd.append(parities(s))
                 seen.add(key)
             return {"n_shingles": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()),
-                    "runs": pa.array(runs, pa.list_(pa.int64()))}
+                    "runs": pa.array(runs, pa.list_(pa.int64())), "odd": pa.array(odd, pa.list_(pa.int64()))}
         return columns
 
-    rows = cut_lineage(map_text(docs, ["id"], "text", "n_shingles long, set_key binary, runs array<long>", make))
-    sets = rows.filter("runs IS NOT NULL").groupBy("set_key").agg(
-        F.first("n_shingles").alias("n"), F.first("runs").alias("runs"), F.min("id").alias("any_id"))
-    shared = cut_lineage(
-        sets.select(F.explode("runs").alias("run"), "set_key", "n", "any_id")
-        .selectExpr("*", "count(*) OVER (PARTITION BY run) AS length").filter("length > 1"))
+    rows = cut_lineage(map_text(docs, ["id"], "text", "n_shingles long, set_key binary, runs array<long>, odd array<long>", make))
+    kept = rows.filter("runs IS NOT NULL")
+    shared = cut_lineage(kept.groupBy("set_key").agg(F.first("runs").alias("runs")).select(F.explode("runs").alias("run"), "set_key")
+                         .selectExpr("*", "count(*) OVER (PARTITION BY run) AS length").filter("length > 1"))
+    about = kept.groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("odd").alias("odd"), F.min("id").alias("any_id"))
     # The text that others were copied from shares most with them, so it comes first in each list.
-    common = shared.groupBy("set_key").agg(F.sum("length").alias("common"))
-    lists = cut_lineage(shared.join(common, "set_key").selectExpr(
-        "run", "set_key", "n", "any_id", "row_number() OVER (PARTITION BY run ORDER BY common DESC, set_key) AS place"))
-
-    links = groups = None
-    done, until = 0, 1
-    while True:
-        open_lists = lists if groups is None else cut_lineage(
-            lists.join(groups, F.col("set_key") == F.col("node"), "left")
-            .select("run", "set_key", "n", "any_id", "place", F.coalesce("component", "set_key").alias("component"))
-            .selectExpr("*", "min(component) OVER (PARTITION BY run) AS lowest",
-                        "max(component) OVER (PARTITION BY run) AS highest", "max(place) OVER (PARTITION BY run) AS last")
-            .filter(f"lowest != highest AND last > {done + 1}").drop("lowest", "highest", "last"))
-        if open_lists.isEmpty():
-            break
-        found = _links(docs, words, percent, _candidates(open_lists, done, until, percent))
-        links = found if links is None else links.union(found)
-        groups = cut_lineage(connected_components(links))
-        done, until = until, until * 8
-    result = rows.select("id", "n_shingles", "set_key")
-    if groups is not None:
-        result = result.join(groups, F.col("set_key") == F.col("node"), "left").withColumn(
-            "group", F.coalesce("component", "set_key"))
-    else:
-        result = result.withColumn("group", F.col("set_key"))
+    common = shared.groupBy("set_key").agg(F.sum("length").alias("common")).join(about, "set_key")
+    lists = cut_lineage(shared.drop("length").join(common, "set_key").selectExpr(
+        "run", "set_key", "n", "odd", "any_id", "row_number() OVER (PARTITION BY run ORDER BY common DESC, set_key) AS place"))
+
+    first = _links(docs, words, percent, _candidates(lists, percent, "place_a = 1"))
+    groups = cut_lineage(connected_components(first))
+    rest = (lists.join(groups, F.col("set_key") == F.col("node"), "left")
+            .withColumn("component", F.coalesce("component", "set_key")).drop("node")
+            .selectExpr("*", "min(component) OVER (PARTITION BY run) AS lowest", "max(component) OVER (PARTITION BY run) AS highest")
+            .filter("lowest != highest").drop("lowest", "highest"))
+    others = _links(docs, words, percent, _candidates(cut_lineage(rest), percent, "place_a > 1 AND component != component_a"))
+    if not others.isEmpty():
+        groups = cut_lineage(connected_components(first.union(others)))
+    result = rows.select("id", "n_shingles", "set_key").join(groups, F.col("set_key") == F.col("node"), "left").withColumn(
+        "group", F.coalesce("component", "set_key"))
     smallest = result.filter("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("smallest"))
     return result.join(smallest, "group", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("smallest", "id").alias("component_id"))
 
 
-def _candidates(lists: DataFrame, done: int, until: int, percent: int) -> DataFrame:
-    """Pairs of sets of fitting sizes where one is among the members ``done`` to ``until`` of a list."""
-    grouped = "component" in lists.columns
-    hubs = lists.filter(f"place > {done} AND place <= {until}").select(
-        "run", F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("any_id").alias("id_a"), F.col("place").alias("place_a"),
-        *([F.col("component").alias("component_a")] if grouped else []))
-    return (lists.join(hubs, "run")
-            .filter("place > place_a").filter(f"100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
-            .filter("component != component_a" if grouped else "true")
-            .select("a", F.col("set_key").alias("b"), "id_a", F.col("any_id").alias("id_b")).dropDuplicates(["a", "b"]))
+def _candidates(lists: DataFrame, percent: int, which: str) -> DataFrame:
+    """Pairs of one list whose sizes and parities allow a link, the first of them chosen by ``which``."""
+    first = lists.select("run", *[F.col(c).alias(f"{c}_a") for c in lists.columns if c != "run"]).filter(which.split(" AND ")[0])
+    differ = " + ".join(f"bit_count(odd[{i}] ^ odd_a[{i}])" for i in range(4))
+    return (lists.join(first, "run").filter("place > place_a").filter(which)
+            .filter(f"100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
+            .filter(f"{100 + percent} * ({differ}) <= {100 - percent} * (n + n_a)")
+            .select(F.col("set_key_a").alias("a"), F.col("set_key").alias("b"), F.col("any_id_a").alias("id_a"), F.col("any_id").alias("id_b"))
+            .dropDuplicates(["a", "b"]))
 
 
 def _links(docs: DataFrame, words: int, percent: int, pairs: DataFrame) -> DataFrame:
