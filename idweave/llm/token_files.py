@@ -14,6 +14,7 @@ import json
 import re
 import struct
 import uuid
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
@@ -56,21 +57,23 @@ class ByteTokens(dict):
         # Byte-level models write a byte that isn't printable Latin-1 as a character from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.letters = dict(zip([b for b in range(256) if b not in printable], range(256, 512)))
+        self.space, self.model = chr(self.letters[32]), self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.LIMIT:
             self.clear()
+        found = self[word] = self.segment(word)
+        return found
+
+    def segment(self, word: str) -> bytes:
         if word[0] == "\n" and len(word) > 1 and word[1] not in " \n":
             return self["\n"] + self[word[1:]]
-        if len(word) > 1 and word[-1] in ".,":
-            if word[-2].isalpha():
-                return self[word[:-1]] + self[word[-1]]
+        if word[-1] in ".," and word[-2:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
         if word.isalpha() or word[0] == " " and word[1:].isalpha():
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = self[word] = np.array(ids, "<u4").tobytes()
-        return found
+            letters = word.replace(" ", self.space) if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if not self.by_word or self.whole.search(text):
