@@ -33,6 +33,7 @@ from idweave.session import cut_lineage
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _CHUNK = re.compile("[ \n]*[^ \n]+|[ \n]+")
+_OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 class ByteTokens(dict):
@@ -52,8 +53,7 @@ class ByteTokens(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         plan = json.loads(self.tokenizer.to_str())
         self.by_word = (plan["pre_tokenizer"] or {}).get("type") == "ByteLevel" and not plan["normalizer"]
-        special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.whole = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]" + f"|{special}" * bool(special))
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Byte-level models write a byte that isn't printable Latin-1 as a character from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.letters = dict(zip([b for b in range(256) if b not in printable], range(256, 512)))
@@ -76,7 +76,7 @@ class ByteTokens(dict):
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word or self.whole.search(text):
+        if not self.by_word or _OTHER_SPACE.search(text) or any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join([self[w] for w in _CHUNK.findall(text)])
 
