@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.columns import DEFAULT_IDENTITY_FROM, desc_nulls_first, null_high, ts_lit
+from idweave.functions.graph import connected_components
 from idweave.operators.bronze import clean_identity_map, drop_null_keys, latest_per_key
 from idweave.session import cut_lineage
 
@@ -371,36 +372,10 @@ def identity_cycles(paths: DataFrame) -> DataFrame:
                     (F.col("_n") + 1).cast("bigint").alias("cycle_size")))
 
 
-def identity_components(bronze_edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Undirected connected components of all IDs in the swap edges.
-
-    Min-label propagation with pointer jumping: each round every ID takes the
-    least label among itself and its neighbours, then the label of its label.
-    Neighbour minima are combinable aggregates, so the kiosk hub with a very
-    large degree never collects its neighbours in one place.
-    """
-    ids = (bronze_edges.select(F.col("old_user_id").alias("id"))
-           .unionByName(bronze_edges.select(F.col("new_user_id").alias("id"))).distinct())
-    links = bronze_edges.filter(F.col("old_user_id") != F.col("new_user_id")).select(
-        F.col("old_user_id").alias("a"), F.col("new_user_id").alias("b"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = cut_lineage(ids.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        via_nbr = (both.join(labels.withColumnRenamed("id", "b"), "b")
-                   .groupBy(F.col("a").alias("id")).agg(F.min("label").alias("nl")))
-        step = (labels.join(via_nbr, "id", "left")
-                .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        hop = step.select(F.col("id").alias("_lid"), F.col("label").alias("_ll"))
-        jumped = (step.join(hop, step["label"] == hop["_lid"], "left")
-                  .select("id", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        old = labels.select("id", F.col("label").alias("_old"))
-        changed = jumped.join(old, "id").filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def identity_components(bronze_edges: DataFrame) -> DataFrame:
+    """Undirected connected components of all IDs in the swap edges, chains of any length included."""
+    labels = cut_lineage(connected_components(bronze_edges, "old_user_id", "new_user_id")
+                         .select(F.col("node").alias("id"), F.col("component").alias("label")))
     sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
     return labels.join(sizes, "label").select(F.col("id").alias("user_id"), F.col("label").alias("component_id"),
                                               "component_size")
