@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.graph import connected_components
-from idweave.llm.arrow_text import blocks, map_text, text_bytes
+from idweave.llm.arrow_text import map_text, small_batches, text_bytes
 from idweave.llm.word_hashes import BETWEEN_SPACES, Words, mixed
 from idweave.session import cut_lineage
 
@@ -198,7 +198,8 @@ def _links(docs: DataFrame, words: int, percent: int, pairs: DataFrame) -> DataF
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return cut_lineage(
-        likely.select("a", "b").join(whole.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(whole.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
-        .select("a", "b", "x", "y").mapInArrow(probe, "a binary, b binary"))
+    with small_batches(docs.sparkSession):
+        return cut_lineage(
+            likely.select("a", "b").join(whole.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(whole.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
+            .select("a", "b", "x", "y").mapInArrow(probe, "a binary, b binary"))
