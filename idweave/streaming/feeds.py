@@ -2,9 +2,10 @@
 
 Each job reads a raw feed as a stream and applies every micro-batch with
 ``foreachBatch`` to state kept in a :class:`TableStore`.  Progress lives in
-the query's checkpoint location; the state tables record the last applied
-batch id, so a batch replayed after a crash is recognised and skipped --
-together that makes each batch count exactly once across restarts.
+the query's checkpoint location.  All tables that a batch changes are
+published by one record with its batch id, so a batch stopped half-way starts
+over from the state before it, and a finished one that is replayed is skipped:
+each batch counts exactly once across restarts.
 
 Within a micro-batch, loads (distinct ingestion times) are applied in load
 order, so results do not depend on how many loads a trigger happens to pick
@@ -15,6 +16,7 @@ arriving late never overwrites a newer delivery.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,19 +37,33 @@ def raw_stream(spark: SparkSession, folder: str, feed: str, files_per_trigger: i
             .option("recursiveFileLookup", "true").parquet(folder))
 
 
-class _BatchLedger:
-    """Last applied batch id of a stateful job, stored beside its state."""
+class BatchState:
+    """The tables that a streaming job keeps, published together after each batch.
+
+    A batch writes its tables to a folder of its own.  One record, written last, names the
+    batch and that folder, and this alone puts the new state in force.  A batch stopped
+    anywhere before leaves the state of the previous batch as it was, and is applied again
+    in full.
+    """
 
     def __init__(self, store: TableStore, job: str):
-        self.store, self.name = store, f"_{job}_batches"
+        self.store, self.job = store, job
+        last = store.read(f"{job}/batches")
+        record = None if last is None else last.first()
+        self.batch_id = -1 if record is None else record["batch_id"]
+        self._current = None if record is None else record["folder"]
+        self._next = f"{job}/{uuid.uuid4().hex}"
+
+    def read(self, name: str) -> DataFrame | None:
+        """A table as the last complete batch left it."""
+        return None if self._current is None else self.store.read(f"{self._current}/{name}")
 
-    def applied(self, batch_id: int) -> bool:
-        done = self.store.read(self.name)
-        return done is not None and done.filter(F.col("batch_id") >= batch_id).limit(1).count() > 0
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        return self.store.write(f"{self._next}/{name}", df)
 
-    def record(self, batch_id: int) -> None:
-        spark = self.store.spark
-        self.store.write(self.name, spark.createDataFrame([(batch_id,)], "batch_id long"))
+    def commit(self, batch_id: int) -> None:
+        record = self.store.spark.createDataFrame([(batch_id, self._next)], "batch_id long, folder string")
+        self.store.write(f"{self.job}/batches", record)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -62,38 +78,36 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def bronze_events_handler(store: TableStore):
-    ledger = _BatchLedger(store, "bronze_user_events")
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if ledger.applied(batch_id):
+        tables = BatchState(store, "bronze_user_events")
+        if batch_id <= tables.batch_id:
             return
-        state = store.read("bronze_user_events")
+        state = tables.read("bronze_user_events")
         fresh = B.bronze_user_events(batch)
         merged = fresh if state is None else B.dedupe_events(state.unionByName(fresh))
-        store.write("bronze_user_events", merged.select(*B.EVENT_COLUMNS))
-        ledger.record(batch_id)
+        tables.write("bronze_user_events", merged.select(*B.EVENT_COLUMNS))
+        tables.commit(batch_id)
     return apply
 
 
 def stream_bronze_user_events(spark: SparkSession, source: str, store_root: str, checkpoint: str) -> DataFrame:
     store = TableStore(spark, store_root)
     _run(raw_stream(spark, source, "raw_user_events"), bronze_events_handler(store), checkpoint)
-    return store.read("bronze_user_events")
+    return BatchState(store, "bronze_user_events").read("bronze_user_events")
 
 
 # --- daily revenue --------------------------------------------------------------------------
 
 
 def daily_revenue_handler(store: TableStore):
-    ledger = _BatchLedger(store, "daily_revenue")
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if ledger.applied(batch_id):
+        tables = BatchState(store, "daily_revenue")
+        if batch_id <= tables.batch_id:
             return
-        state = store.read("bronze_orders")
+        state = tables.read("bronze_orders")
         fresh = B.bronze_orders(batch)
         merged = fresh if state is None else B.dedupe_orders(state.unionByName(fresh))
-        orders = store.write("bronze_orders", merged.select(*B.ORDER_COLUMNS))
+        orders = tables.write("bronze_orders", merged.select(*B.ORDER_COLUMNS))
         # Days touched by this batch: the new day of each changed order and its previous day.
         touched = fresh.select(F.to_date("order_timestamp").alias("order_date"))
         if state is not None:
@@ -105,33 +119,32 @@ def daily_revenue_handler(store: TableStore):
                 .join(touched, "order_date")
                 .groupBy("order_date").agg(F.count("*").alias("orders"),
                                            F.sum("order_amount").cast("bigint").alias("revenue")))
-        prev = store.read("daily_revenue")
+        prev = tables.read("daily_revenue")
         kept = None if prev is None else prev.join(touched, "order_date", "left_anti")
-        store.write("daily_revenue", redo if kept is None else kept.unionByName(redo))
-        ledger.record(batch_id)
+        tables.write("daily_revenue", redo if kept is None else kept.unionByName(redo))
+        tables.commit(batch_id)
     return apply
 
 
 def stream_daily_revenue(spark: SparkSession, source: str, store_root: str, checkpoint: str) -> DataFrame:
     store = TableStore(spark, store_root)
     _run(raw_stream(spark, source, "raw_orders"), daily_revenue_handler(store), checkpoint)
-    return store.read("daily_revenue")
+    return BatchState(store, "daily_revenue").read("daily_revenue")
 
 
 # --- identity -------------------------------------------------------------------------------
 
 
 def identity_handler(store: TableStore, customers: DataFrame):
-    ledger = _BatchLedger(store, "identity_current")
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if ledger.applied(batch_id):
+        tables = BatchState(store, "identity_current")
+        if batch_id <= tables.batch_id:
             return
-        seen = store.read("swap_deliveries")
+        seen = tables.read("swap_deliveries")
         edges = B.clean_identity_map(batch).select(*B.EDGE_COLUMNS)
-        all_edges = store.write("swap_deliveries", edges if seen is None else seen.unionByName(edges))
-        store.write("identity_current", I.identity_current(all_edges, customers))
-        ledger.record(batch_id)
+        all_edges = tables.write("swap_deliveries", edges if seen is None else seen.unionByName(edges))
+        tables.write("identity_current", I.identity_current(all_edges, customers))
+        tables.commit(batch_id)
     return apply
 
 
@@ -139,18 +152,18 @@ def stream_identity_current(spark: SparkSession, source: str, customers: DataFra
                             checkpoint: str) -> DataFrame:
     store = TableStore(spark, store_root)
     _run(raw_stream(spark, source, "raw_identity_map"), identity_handler(store, customers), checkpoint)
-    return store.read("identity_current")
+    return BatchState(store, "identity_current").read("identity_current")
 
 
 # --- hourly counts with a lateness bound ----------------------------------------------------
 
 
 def hourly_counts_handler(store: TableStore, lateness: _dt.timedelta):
-    ledger = _BatchLedger(store, "hourly_event_counts")
     lateness_s = int(lateness.total_seconds())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if ledger.applied(batch_id):
+        tables = BatchState(store, "hourly_event_counts")
+        if batch_id <= tables.batch_id:
             return
         rows = (batch.filter(F.col("event_id").isNotNull() & F.col("event_type").isNotNull()
                              & F.col("event_timestamp").isNotNull()
@@ -160,11 +173,11 @@ def hourly_counts_handler(store: TableStore, lateness: _dt.timedelta):
         # First arrival of each event id within the batch: earliest load, then least time and type.
         order = Window.partitionBy("event_id").orderBy("ingestion_timestamp", "event_timestamp", "event_type")
         first = rows.withColumn("_k", F.row_number().over(order)).filter(F.col("_k") == 1).drop("_k")
-        seen = store.read("seen_event_ids")
+        seen = tables.read("seen_event_ids")
         if seen is not None:
             first = first.join(seen, "event_id", "left_anti")
         # Watermark per load: greatest kept time of all earlier loads minus the bound.
-        mark = store.read("event_time_mark")
+        mark = tables.read("event_time_mark")
         carried = None if mark is None else mark.first()["max_ts"]
         per_load = first.groupBy("ingestion_timestamp").agg(F.max("event_timestamp").alias("_load_max"))
         w = Window.orderBy("ingestion_timestamp").rowsBetween(Window.unboundedPreceding, -1)
@@ -176,17 +189,21 @@ def hourly_counts_handler(store: TableStore, lateness: _dt.timedelta):
                    .filter(F.col("_before").isNull() | (F.col("event_timestamp") >= wm)))
         counts = counted.groupBy(hour_start("event_timestamp").alias("hour_start"), "event_type").agg(
             F.count("*").alias("events"))
-        prev = store.read("hourly_event_counts")
+        prev = tables.read("hourly_event_counts")
         merged = counts if prev is None else prev.unionByName(counts).groupBy("hour_start", "event_type").agg(
             F.sum("events").cast("bigint").alias("events"))
-        store.write("hourly_event_counts", merged)
-        ids = first.select("event_id")
-        store.write("seen_event_ids", ids if seen is None else seen.unionByName(ids))
+        tables.write("hourly_event_counts", merged)
         new_max = counted.agg(F.max("event_timestamp")).first()[0]
         top = max([t for t in (carried, new_max) if t is not None], default=None)
-        store.write("event_time_mark", store.spark.createDataFrame([(top,)], T.StructType(
+        # A repeat of an event older than the bound is dropped as late anyway, so its ID can go.
+        ids = first.select("event_id", "event_timestamp")
+        ids = ids if seen is None else seen.unionByName(ids)
+        if top is not None:
+            ids = ids.filter(F.col("event_timestamp") >= F.lit(top - lateness).cast("timestamp_ntz"))
+        tables.write("seen_event_ids", ids)
+        tables.write("event_time_mark", store.spark.createDataFrame([(top,)], T.StructType(
             [T.StructField("max_ts", T.TimestampNTZType())])))
-        ledger.record(batch_id)
+        tables.commit(batch_id)
     return apply
 
 
@@ -194,7 +211,7 @@ def stream_hourly_event_counts(spark: SparkSession, source: str, store_root: str
                                lateness: _dt.timedelta = _dt.timedelta(hours=48)) -> DataFrame:
     store = TableStore(spark, store_root)
     _run(raw_stream(spark, source, "raw_user_events"), hourly_counts_handler(store, lateness), checkpoint)
-    return store.read("hourly_event_counts")
+    return BatchState(store, "hourly_event_counts").read("hourly_event_counts")
 
 
 # --- sessions -------------------------------------------------------------------------------
@@ -204,18 +221,18 @@ def user_sessions(bronze_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per user: a gap longer than ``gap_minutes`` starts a new one; equal times share one.
 
     A single account can send a large share of all events, so sessions are
-    built in two steps: first within each (user, day), which splits a hot
-    account by day, then day-local sessions are chained per user wherever one
-    starts within the gap of the previous one's last event.  The second step
-    sees one row per day-local session, not per event.
+    built in two steps: first within each (user, hour), which splits a hot
+    account by hour, then these are chained per user wherever one starts
+    within the gap of the previous one's last event.  The second step sees a
+    few rows per user and hour, not one per event.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     ev = bronze_events.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()).select(
-        "user_id", "event_timestamp", F.to_date("event_timestamp").alias("_day"))
-    w = Window.partitionBy("user_id", "_day").orderBy("event_timestamp")
+        "user_id", "event_timestamp", hour_start("event_timestamp").alias("_hour"))
+    w = Window.partitionBy("user_id", "_hour").orderBy("event_timestamp")
     starts = F.coalesce(F.col("event_timestamp") > F.lag("event_timestamp").over(w) + gap, F.lit(True))
     local = (ev.withColumn("_s", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-             .groupBy("user_id", "_day", "_s")
+             .groupBy("user_id", "_hour", "_s")
              .agg(F.min("event_timestamp").alias("_first"), F.max("event_timestamp").alias("_last"),
                   F.count("*").alias("_n")))
     wu = Window.partitionBy("user_id").orderBy("_first")
