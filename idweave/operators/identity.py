@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.columns import DEFAULT_IDENTITY_FROM, desc_nulls_first, null_high, ts_lit
-from idweave.functions.graph import connected_components
+from idweave.functions.graph import connected_components, directed_cycles
 from idweave.operators.bronze import clean_identity_map, drop_null_keys, latest_per_key
 from idweave.session import cut_lineage
 
@@ -357,19 +357,11 @@ def identity_history_by_value(segments: DataFrame, cutoffs: Sequence[_dt.datetim
 # --- graph views ---------------------------------------------------------------------------
 
 
-def identity_cycles(paths: DataFrame) -> DataFrame:
-    """IDs on a directed swap cycle of two or more IDs, grouped by strongly connected set.
-
-    Two IDs lie on a common cycle exactly when each reaches the other, which
-    the simple paths already record.
-    """
-    reach = paths.select(F.col("old_user_id").alias("a"), F.col("new_user_id").alias("b")).distinct()
-    back = reach.select(F.col("a").alias("b"), F.col("b").alias("a"))
-    mutual = reach.join(back, ["a", "b"])
-    return (mutual.groupBy(F.col("a").alias("user_id"))
-            .agg(F.min("b").alias("_m"), F.count("*").alias("_n"))
-            .select("user_id", F.least("user_id", "_m").alias("cycle_id"),
-                    (F.col("_n") + 1).cast("bigint").alias("cycle_size")))
+def identity_cycles(bronze_edges: DataFrame) -> DataFrame:
+    """IDs on a directed swap cycle of two or more IDs, grouped by strongly connected set."""
+    cycles = cut_lineage(directed_cycles(bronze_edges, "old_user_id", "new_user_id"))
+    sizes = cycles.groupBy("cycle").agg(F.count("*").alias("cycle_size"))
+    return cycles.join(sizes, "cycle").select(F.col("node").alias("user_id"), F.col("cycle").alias("cycle_id"), "cycle_size")
 
 
 def identity_components(bronze_edges: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def identity_components(spark: SparkSession, root: str) -> DataFrame:
 
 def identity_cycles(spark: SparkSession, root: str) -> DataFrame:
     """IDs lying on a directed swap cycle, grouped by strongly connected set."""
-    return I.identity_cycles(Layers(spark, root).paths)
+    return I.identity_cycles(Layers(spark, root).bronze_edges)
 
 
 def identity_chain_depths(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import datetime
 import random
 
-from idweave.functions.graph import connected_components
+from idweave.functions.graph import connected_components, directed_cycles
 from idweave.sources.landing import load_raw_orders
 
 
@@ -20,3 +20,12 @@ def test_plus_sign_in_a_landed_path_is_kept(spark, tmp_path):
     times = spark.createDataFrame([("orders/a+b c.csv", datetime.datetime(2024, 1, 2))], "source_file string, ingestion_timestamp timestamp_ntz")
     row, = load_raw_orders(spark, str(tmp_path), times).collect()
     assert (row.source_file, row.ingestion_timestamp) == ("orders/a+b c.csv", datetime.datetime(2024, 1, 2))
+
+
+def test_directed_cycles_are_grouped_without_chains_between_them(spark):
+    ring = [(i, (i + 1) % 5) for i in range(5)]
+    dense = [(a, b) for a in range(20, 32) for b in range(20, 32)]
+    links = [(4, 9), (9, 20), (31, 40), (40, 41), (50, 50), (None, 1), (12, 0)]
+    edges = spark.createDataFrame(ring + dense + links, "a long, b long")
+    got = {r.node: r.cycle for r in directed_cycles(edges).collect()}
+    assert got == {**dict.fromkeys(range(5), 0), **dict.fromkeys(range(20, 32), 20)}

@@ -55,8 +55,7 @@ def test_cycles_terminate_and_are_reported(spark):
     got = resolve(spark, rows)
     # A -> B (3rd) and A -> B -> A is not a path; B -> A (5th) wins for B.
     assert got["A"] == ("B", d(3)) and got["B"] == ("A", d(5))
-    paths = I.enumerate_paths(I.edge_versions(edges(spark, rows), None))
-    cyc = {r.user_id: (r.cycle_id, r.cycle_size) for r in I.identity_cycles(paths).collect()}
+    cyc = {r.user_id: (r.cycle_id, r.cycle_size) for r in I.identity_cycles(edges(spark, rows)).collect()}
     assert cyc == {"A": ("A", 2), "B": ("A", 2)}
 
 
