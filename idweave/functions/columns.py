@@ -50,7 +50,8 @@ def week_start(ts: str | Column) -> Column:
 
 def hour_start(ts: str | Column) -> Column:
     """The timestamp truncated to the hour (timestamp_ntz)."""
-    return F.date_trunc("HOUR", col_of(ts)).cast("timestamp_ntz")
+    t = col_of(ts).cast("timestamp_ntz")
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.extract(F.lit("SECOND"), t))
 
 
 def calendar_days(start: str | Column, end: str | Column) -> Column:
@@ -66,10 +67,13 @@ def calendar_months(start: str | Column, end: str | Column) -> Column:
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from start to end (negative when end is earlier)."""
-    s, e = col_of(start), col_of(end)
-    return F.floor(
-        (F.unix_micros(e.cast("timestamp")) - F.unix_micros(s.cast("timestamp"))) / F.lit(1_000_000)
-    ).cast("bigint")
+    s, e = col_of(start).cast("timestamp_ntz"), col_of(end).cast("timestamp_ntz")
+
+    def of_day(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t)
+
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("bigint")
+    return F.floor(days * 86_400 + of_day(e) - of_day(s)).cast("bigint")
 
 
 def exact_ratio(numerator: str | Column, denominator: str | Column, scale: int) -> Column:

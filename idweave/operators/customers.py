@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from idweave.functions.columns import (DEFAULT_AS_OF, calendar_days, calendar_months, exact_ratio,
                                        month_start, ts_lit)
 from idweave.functions.ranking import count_strictly_below
+from idweave.session import cut_lineage
 
 # Revenue thresholds of the value segments and the order count above which a
 # customer is Loyal rather than Repeat.
@@ -95,7 +96,8 @@ def customer_rfm_scores(metrics: DataFrame) -> DataFrame:
     strictly worse on that measure; equal values always score the same.  The
     counts come from a distributed rank, not a single-partition window.
     """
-    pop = (metrics.filter(F.col("unified_customer_id").isNotNull() & F.col("days_since_last_order").isNotNull()
+    # Stored once, as each of the three rankings and the count read it.
+    pop = cut_lineage(metrics.filter(F.col("unified_customer_id").isNotNull() & F.col("days_since_last_order").isNotNull()
                           & F.col("total_revenue").isNotNull())
            .select("unified_customer_id", F.col("days_since_last_order").alias("recency_days"),
                    F.col("total_orders").alias("frequency"), F.col("total_revenue").alias("monetary")))

@@ -188,11 +188,12 @@ class RefreshPipeline:
         return status
 
     def table_counts(self) -> DataFrame:
-        """Row count of every stored table, one row each."""
+        """Row count of every stored table, one row each; 0 for one that no refresh has built yet."""
         out = None
         for name in STORED_TABLES:
-            part = self.store.read(name).agg(F.count("*").cast("bigint").alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count")
+            stored = self.store.read(name)
+            rows = self.spark.range(0) if stored is None else stored
+            part = rows.agg(F.count("*").cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
             out = part if out is None else out.unionByName(part)
         return out
 
@@ -218,17 +219,15 @@ def replay_with_failures(spark: SparkSession, raw_root: str, store_root: str | N
     start time.  Successful runs between failures are caught up together.
     """
     pipe = RefreshPipeline(spark, raw_root, store_root or new_store_root(spark))
+    attempts = scheduled_runs(pipe.raw.runs, only_successful=False)
+    last = max((i for i, run in enumerate(attempts) if run.state == "success"), default=None)
     pending: list[Run] = []
-    for run in scheduled_runs(pipe.raw.runs, only_successful=False):
+    for i, run in enumerate(attempts):
         if run.state == "success":
             pending.append(run)
-            continue
-        if pending:
-            pipe.refresh(pending, build_gold=False)
+        if pending and (i == last or run.state != "success"):
+            pipe.refresh(pending, build_gold=i == last)
             pending = []
-        pipe.refresh([run], stop_after_bronze=True)
-    if pending:
-        pipe.refresh(pending)
-    else:
-        raise RuntimeError("the last attempt did not succeed; there is no complete refresh to report")
+        if run.state != "success":
+            pipe.refresh([run], stop_after_bronze=True)
     return pipe

@@ -1,5 +1,7 @@
 """Physical-plan properties: no Python UDFs, no nested-loop or cartesian joins on facts."""
 
+import re
+
 import pytest
 
 from idweave.plans import jobs
@@ -23,6 +25,7 @@ def test_bronze_dedup_limits_before_the_shuffle(spark, data_dir):
 
 
 def test_raw_scan_prunes_columns(spark, data_dir):
-    df = jobs.session_summary(spark, str(data_dir / "sf0.001"))
+    df = jobs.raw_load_row_counts(spark, str(data_dir / "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in plan
+    read = re.findall(r"ReadSchema: struct<(.*?)>", plan)
+    assert read and not any(read)
