@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -38,35 +37,35 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-@contextmanager
-def small_batches(spark: SparkSession, rows: int = 256) -> Iterator[None]:
-    """Within it, jobs pass rows to Python in small Arrow batches: for rows that may each hold hundreds of kilobytes."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def limit_batches(spark: SparkSession, max_bytes: int = 4 * BLOCK_BYTES) -> None:
+    """Have Spark pass rows to Python in Arrow batches of about ``max_bytes`` at most, however long the rows are.
+
+    The setting stays for the session, as Spark reads it when a result is computed, which may
+    be after an operator returned it.  No result depends on it.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(max_bytes))
 
 
 def map_text(df: DataFrame, keep: list[str], text: str, added: str,
-             make: Callable[[], Callable[[pa.RecordBatch], dict[str, pa.Array]]]) -> DataFrame:
+             make: Callable[[], Callable[[pa.RecordBatch], dict[str, pa.Array]]], max_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add columns computed from ``text`` in Arrow blocks; return ``keep`` and the added columns.
 
     ``make`` runs once per task and returns the function from a block to its new
     columns, which the DDL string ``added`` describes.  Only ``keep`` and ``text`` are
     read, so other columns, whatever their names, never get in the way.
     """
+    limit_batches(df.sparkSession)
     source = df.select(*keep, *([] if text in keep else [text]))
     schema = StructType([source.schema[k] for k in keep] + StructType.fromDDL(added).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = make()
         for batch in batches:
-            for block in blocks(batch, text):
+            for block in blocks(batch, text, max_bytes):
                 new = columns(block)
                 yield pa.RecordBatch.from_arrays([block.column(k) for k in keep] + list(new.values()), keep + list(new))
+        # Spark keeps the process for later tasks, so memory goes back now.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.llm.arrow_text import blocks, map_text, text_bytes
-from idweave.llm.word_hashes import ALPHANUMERIC, Words
+from idweave.llm.word_hashes import ALPHANUMERIC, HASHED_BYTES, Words
 
 #: Windows broadcast at a time (about 300 bytes each).
 MAX_WINDOWS = 300_000
@@ -122,4 +122,4 @@ def _scan(found: DataFrame, windows) -> DataFrame:
 
     before = found.select("row", "text", F.col("spans").alias("spans_before"), F.col("items").alias("items_before"))
     return map_text(before, ["row", "text", "spans_before", "items_before"], "text",
-                    "n_words long, spans array<long>, items array<string>", make).drop("spans_before", "items_before")
+                    "n_words long, spans array<long>, items array<string>", make, HASHED_BYTES).drop("spans_before", "items_before")

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.graph import connected_components
-from idweave.llm.arrow_text import map_text, small_batches, text_bytes
-from idweave.llm.word_hashes import BETWEEN_SPACES, Words, mixed
+from idweave.llm.arrow_text import limit_batches, map_text, text_bytes
+from idweave.llm.word_hashes import BETWEEN_SPACES, HASHED_BYTES, Words, mixed
 from idweave.session import cut_lineage
 
 #: Ids of texts to verify are broadcast up to this number (16 MB), and joined by a shuffle beyond it.
@@ -134,7 +134,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                     "runs": pa.array(runs, pa.list_(pa.int64())), "odd": pa.array(odd, pa.list_(pa.int64()))}
         return columns
 
-    rows = cut_lineage(map_text(docs, ["id"], "text", "n_shingles long, set_key binary, runs array<long>, odd array<long>", make))
+    rows = cut_lineage(map_text(docs, ["id"], "text", "n_shingles long, set_key binary, runs array<long>, odd array<long>", make, HASHED_BYTES))
     kept = rows.filter("runs IS NOT NULL")
     shared = cut_lineage(kept.groupBy("set_key").agg(F.first("runs").alias("runs")).select(F.explode("runs").alias("run"), "set_key")
                          .selectExpr("*", "count(*) OVER (PARTITION BY run) AS length").filter("length > 1"))
@@ -185,7 +185,7 @@ def _links(docs: DataFrame, words: int, percent: int, pairs: DataFrame) -> DataF
                     "shingles": pa.array([s.tobytes() for s in found], pa.binary())}
         return columns
 
-    whole = cut_lineage(map_text(wanted, [], "text", "set_key binary, shingles binary", make).dropDuplicates(["set_key"]))
+    whole = cut_lineage(map_text(wanted, [], "text", "set_key binary, shingles binary", make, HASHED_BYTES).dropDuplicates(["set_key"]))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,8 +198,8 @@ def _links(docs: DataFrame, words: int, percent: int, pairs: DataFrame) -> DataF
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    with small_batches(docs.sparkSession):
-        return cut_lineage(
-            likely.select("a", "b").join(whole.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(whole.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(probe, "a binary, b binary"))
+    limit_batches(docs.sparkSession)
+    return cut_lineage(
+        likely.select("a", "b").join(whole.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(whole.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
+        .select("a", "b", "x", "y").mapInArrow(probe, "a binary, b binary"))

@@ -9,6 +9,9 @@ _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = _RANDOM.integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = int(_STEP[0])
 
+#: Texts are hashed in blocks of this many bytes, as hashing takes about 60 bytes of memory for each.
+HASHED_BYTES = 1 << 18
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
