@@ -43,7 +43,7 @@ from idweave.operators import enrich as E
 from idweave.operators import feeds as FD
 from idweave.operators import identity as I
 from idweave.operators import quality as Q
-from idweave.plans.report import count_failures, quality_tests
+from idweave.plans.report import quality_report
 from idweave.session import ensure_checkpoint_dir
 from idweave.sources.store import TableStore
 from idweave.sources.tables import RawTables
@@ -176,8 +176,8 @@ class RefreshPipeline:
         del latest, metrics
 
         # Step 7: tests and freshness after gold.
-        report = self.store.write("data_quality_report", count_failures(
-            quality_tests(bronze, self.raw.customers, history, pit, self.as_of)))
+        report = self.store.write("data_quality_report", quality_report(
+            bronze, self.raw.customers, history, pit, self.as_of))
         raw_cut = {n: self._raw_until(df, cutoffs[-1]) for n, df in
                    (("raw_user_events", self.raw.events), ("raw_orders", self.raw.orders),
                     ("raw_identity_map", self.raw.identity_map))}
