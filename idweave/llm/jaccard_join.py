@@ -98,8 +98,8 @@ def parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((np.bincount(shingles & np.uint64(255), minlength=256) & 1).astype(bool)).view(np.int64)
 
 
-def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = 4,
-                   percent: int = 85) -> DataFrame:
+def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = 5,
+                   percent: int = 80) -> DataFrame:
     """``(id, n_shingles, component_id)`` for every row of ``docs``.
 
     Texts are lower-cased (A-Z) and split at ASCII white space; their sets hold the

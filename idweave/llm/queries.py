@@ -42,7 +42,7 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85% of their 4-word shingles."""
-    return jaccard_groups(table(spark, root, "documents"))
+    return jaccard_groups(table(spark, root, "documents"), words=4, percent=85)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from idweave.llm import chat_format, decontaminate, html_text, jaccard_join, language_id, lattice_dedup, piece_codec, secret_scan, token_files, toxicity
 
 WORDS = [a + b for a in ("lan", "mer", "tos", "vik", "dor", "pel") for b in ("a", "en", "ist", "or", "um")]
@@ -28,23 +29,31 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, n_shingles string, score long").repartition(3)
 
 
-def test_jaccard_groups_equal_brute_force(docs):
+@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
+def test_jaccard_groups_equal_brute_force(docs, size, percent):
     def shingles(text):
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        return {tuple(found[i:i + 4]) for i in range(len(found) - 3)} if len(found) >= 4 else {tuple(found)} - {()}
+        return {tuple(found[i:i + size]) for i in range(len(found) - size + 1)} if len(found) >= size else {tuple(found)} - {()}
 
     rows = [(r.doc_id, shingles(r.text)) for r in docs.collect()]
     group = list(range(len(rows)))
     for i, (_, a) in enumerate(rows):
         for j, (_, b) in enumerate(rows[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     want = sorted((str(k), len(s), str(min((rows[j][0] for j in range(len(rows)) if group[j] == group[i] and rows[j][0] is not None), default=None)))
                   for i, (k, s) in enumerate(rows))
-    assert sorted((str(r[0]), r[1], str(r[2])) for r in jaccard_join.jaccard_groups(docs).collect()) == want
+    assert sorted((str(r[0]), r[1], str(r[2])) for r in jaccard_join.jaccard_groups(docs, words=size, percent=percent).collect()) == want
     assert jaccard_join.jaccard_groups(docs.limit(0)).count() == 0
 
 
+def test_pipeline_drops_a_copy_with_scattered_changes(spark):
+    base = words(4, 200)
+    changed = [f"new{i}" if i in (40, 80, 120, 160) else w for i, w in enumerate(base)]
+    rows = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(changed)), (3, " ".join(words(5, 200)))], "doc_id int, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, rows, "").collect()) == [1, 3]
+
+
 def test_benchmark_hits(spark, docs):
     passage = " ".join(words(1, 200)[40:52])
     items = spark.createDataFrame([(7, passage), (8, "Two, ONE!"), (9, None), (None, "one two")], "item_id long, text string")
