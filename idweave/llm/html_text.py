@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from idweave.llm.arrow_text import bounded_sample, map_text
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|head)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<svg(?:\s[^>]*)?/>|<(script|style|noscript|template|svg|title)(?![\w:-]).*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that stay inside a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements that can stand in a head, besides those that are skipped whole.  Any other, or text, ends a head left open.
+_IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta"}
 #: Elements that end when another of their kind begins.
 _CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 #: Names that pages give to what surrounds an article, and to the article.
@@ -50,6 +52,7 @@ def page_blocks(page: str | None) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked = 0
+    in_head = False
 
     def finish() -> None:
         nonlocal linked
@@ -60,12 +63,20 @@ def page_blocks(page: str | None) -> list[Block]:
 
     for match in _TOKEN.finditer(page or ""):
         _, closing, tag, rest, text = match.groups()
+        if in_head:
+            in_head = not (text and text.strip() or tag and not closing and tag.lower() not in _IN_HEAD)
+            if in_head:
+                in_head = not (closing and tag.lower() in ("head", "body", "html"))
+                continue
         if text:
             parts.append(text)
             if any(t == "a" for t, _ in stack[-3:]):
                 linked += len(text)
         elif tag:
             tag = tag.lower()
+            if tag == "head":
+                in_head = not closing
+                continue
             if tag == "br":
                 parts.append(" ")
             if tag not in INLINE:

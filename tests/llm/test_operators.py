@@ -149,6 +149,17 @@ def test_page_text_in_layouts_the_sample_lacks(spark):
     assert got[101] == got[102] == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><meta charset=utf-8><title>T <b></title><script>'<p>x'</script><body><p>All of it.</p>",
+    "<head><title>T</title><link href=x><p>All of it.",
+    "<head><title>T</title>All of it.",
+    "<head><title>T</title></head><p>All <svg class=a /><svg/>of <svg><path/><text>no</text></svg>it.",
+    "<p>All of <svg-icon name=a></svg-icon>it.",
+])
+def test_open_heads_and_empty_images_keep_the_text(page):
+    assert " ".join(b.text for b in html_text.page_blocks(page)) == "All of it."
+
+
 def test_toxicity_of_held_out_texts(spark):
     rows = [(i, " ".join(words(i, 30) + (["zorgling", "zorgen"][i % 2:][:1] if i % 5 == 0 else [])), int(i % 5 == 0)) for i in range(200)]
     data = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
