@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.llm.arrow_text import bounded_sample, map_text
+from idweave.llm.word_hashes import BETWEEN_SPACES, Words
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<svg(?:\s[^>]*)?/>|<(script|style|noscript|template|svg|title)(?![\w:-]).*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -37,6 +38,8 @@ AROUND = {"nav", "menu", "navbar", "breadcrumb", "header", "masthead", "footer",
           "comments", "reply", "respond", "share", "social", "related", "recommended", "promo", "widget", "copyright", "button", "select"}
 MAIN = {"article", "main", "content", "post", "entry", "story", "post-content", "entry-content", "article-body"}
 WIDTH, STATE = 32, 16
+#: Blocks of a training batch.  A longer page is a batch of its own.
+BATCH_BLOCKS = 3200
 
 
 @dataclass
@@ -101,20 +104,30 @@ def page_blocks(page: str | None) -> list[Block]:
 
 @lru_cache(100_000)
 def _token_vector(token: str) -> np.ndarray:
-    """A fixed random direction for each name or word."""
+    """A fixed random direction for each name."""
     return np.random.default_rng(zlib.crc32(token.encode())).choice([-1.0, 1.0], WIDTH)
 
 
+def word_means(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Mean direction of all words of each text, and their number; every text has a word.  The bits of a word's hash are its direction."""
+    data = [t.lower().encode() for t in texts]
+    found = Words(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]), BETWEEN_SPACES)
+    bits = np.unpackbits(found.hashes.view(np.uint8).reshape(-1, 8)[:, :WIDTH // 8], axis=1)
+    counts = np.diff(found.bounds)
+    return 2 * np.add.reduceat(bits, found.bounds[:-1], axis=0, dtype=np.int64) / counts[:, None] - 1, counts
+
+
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     """One row per block: its path (names near the block and names with a meaning weigh as much as others), words, and figures."""
     out = np.zeros((len(blocks), 2 * WIDTH + 6))
-    for row, block in zip(out, blocks):
+    if not blocks:
+        return out
+    means, counts = word_means([b.text for b in blocks])
+    out[:, WIDTH:2 * WIDTH] = means / 4
+    for row, block, size in zip(out, blocks, np.log1p(counts) / 3):
         for name in set(block.path) - {"html", "body", "div"}:
             row[:WIDTH] += _token_vector(name)
-        words = block.text.lower().split()
-        seen = words if len(words) <= 8 else words[:4] + words[-4:]
-        row[WIDTH:2 * WIDTH] = sum(_token_vector(w) for w in seen) / len(seen) / 4
-        row[2 * WIDTH:] = (np.log1p(len(words)) / 3, block.linked, block.text[-1] in ".!?…", "©" in block.text or "|" in block.text, len(block.path) / 10, 1)
+        row[2 * WIDTH:] = (size, block.linked, block.text[-1] in ".!?…", "©" in block.text or "|" in block.text, len(block.path) / 10, 1)
     return out
 
 
@@ -210,7 +223,7 @@ def train_labeller(pages: DataFrame, page: str = "html", max_rows: int = 300, ep
     from one made-up page.
     """
     rows = bounded_sample(pages.select(F.col(page).alias("page")).dropna(), "page", max_rows).collect()
-    known = [b for b in (page_blocks(r.page)[:200] for r in sorted(rows)) if b]
+    known = [b for b in (page_blocks(r.page) for r in sorted(rows)) if b]
     known = known or [page_blocks("<nav>Home</nav><article><h1>Title</h1><p>A first sentence.</p><p>A second one.</p></article><footer>End</footer>")] * 30
     random = np.random.default_rng(11)
     size = 2 * WIDTH + 6 + STATE + 1
@@ -219,8 +232,14 @@ def train_labeller(pages: DataFrame, page: str = "html", max_rows: int = 300, ep
     for _ in range(epochs):
         shown = [varied(p, random) if random.random() < 0.8 else p for p in known]
         shown.sort(key=len)
-        for first in random.permutation(np.arange(0, len(shown), 16)):
-            batch = shown[first:first + 16]
+        batches: list[list[list[Block]]] = []
+        for blocks in shown:
+            # Long pages run in smaller batches, so that memory stays flat.
+            if not batches or len(batches[-1]) == 16 or (len(batches[-1]) + 1) * len(blocks) > BATCH_BLOCKS:
+                batches.append([])
+            batches[-1].append(blocks)
+        for k in random.permutation(len(batches)):
+            batch = batches[k]
             x, inside = padded([block_vectors(b) for b in batch])
             labels = np.full(x.shape[:2], np.nan)
             for k, blocks in enumerate(batch):
@@ -246,7 +265,8 @@ def main_text(pages: DataFrame, labeller: BlockLabeller, keep: list[str], page:
     def make() -> Callable[[pa.RecordBatch], dict[str, pa.Array]]:
         def columns(block: pa.RecordBatch) -> dict[str, pa.Array]:
             blocks = [page_blocks(p) for p in block.column(page).to_pylist()]
-            chances = shared.value.chances([block_vectors(b) for b in blocks])
+            vectors = block_vectors([b for own in blocks for b in own])
+            chances = shared.value.chances(np.split(vectors, np.cumsum([len(own) for own in blocks])[:-1]))
             return {"text": pa.array(["\n".join(b.text for b, c in zip(own, chance) if c > 0.5) for own, chance in zip(blocks, chances)], pa.string())}
         return columns
 

@@ -160,6 +160,16 @@ def test_open_heads_and_empty_images_keep_the_text(page):
     assert " ".join(b.text for b in html_text.page_blocks(page)) == "All of it."
 
 
+def test_labeller_reads_all_words_and_learns_from_whole_pages(spark, monkeypatch):
+    blocks = [html_text.Block(("p",), " ".join(WORDS[:6] + [w] + WORDS[6:12]), 0.0) for w in ("advert", "garden")]
+    assert not np.array_equal(*html_text.block_vectors(blocks))
+    lengths, varied = set(), html_text.varied
+    monkeypatch.setattr(html_text, "varied", lambda page, random: lengths.add(len(page)) or varied(page, random))
+    page = "<article>" + "<p>A sentence.</p>" * 250 + "</article><footer>End</footer>"
+    html_text.train_labeller(spark.createDataFrame([(page,)] * 5, "html string"), epochs=1)
+    assert lengths == {251}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rows = [(i, " ".join(words(i, 30) + (["zorgling", "zorgen"][i % 2:][:1] if i % 5 == 0 else [])), int(i % 5 == 0)) for i in range(200)]
     data = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
