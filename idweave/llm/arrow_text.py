@@ -70,12 +70,15 @@ def map_text(df: DataFrame, keep: list[str], text: str, added: str,
     return source.mapInArrow(run, schema)
 
 
-def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """About ``max_rows`` rows, or all when there are fewer, chosen by a hash of ``key``: the same on each run."""
-    rows = df.count()
+def bounded_sample(df: DataFrame, max_rows: int) -> DataFrame:
+    """About ``max_rows`` distinct rows, or all rows when there are no more, chosen by their hash: the same on each run."""
+    place = F.xxhash64(F.lit("sample"), *df.columns)
+    rows, distinct = df.agg(F.count("*"), F.approx_count_distinct(place)).first()
     if rows <= max_rows:
         return df
-    return df.filter(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_003)) < int(1_000_003 * max_rows / rows))
+    if distinct > max_rows:
+        df = df.filter(place < 2**64 * max_rows // distinct - 2**63)
+    return df.distinct()
 
 
 def held_out(key: str) -> Column:

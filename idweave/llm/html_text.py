@@ -222,7 +222,7 @@ def train_labeller(pages: DataFrame, page: str = "html", max_rows: int = 300, ep
     teach nothing, but are read.  With no page to learn from, the names alone are learned
     from one made-up page.
     """
-    rows = bounded_sample(pages.select(F.col(page).alias("page")).dropna(), "page", max_rows).collect()
+    rows = bounded_sample(pages.select(F.col(page).alias("page")).dropna(), max_rows).collect()
     known = [b for b in (page_blocks(r.page) for r in sorted(rows)) if b]
     known = known or [page_blocks("<nav>Home</nav><article><h1>Title</h1><p>A first sentence.</p><p>A second one.</p></article><footer>End</footer>")] * 30
     random = np.random.default_rng(11)

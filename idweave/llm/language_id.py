@@ -48,7 +48,7 @@ def train_languages(docs: DataFrame, lang: str = "lang", text: str = "text", max
     """
     known = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     words = cut_lineage(
-        bounded_sample(known, "text", max_rows)
+        bounded_sample(known, max_rows)
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("key")).filter("key != ''")
         .groupBy("lang", "key").count())
     grams = (words.select("lang", "count", F.concat(F.lit("_"), "key", F.lit("_")).alias("padded"))

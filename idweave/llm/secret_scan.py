@@ -51,7 +51,7 @@ def labelled_samples(docs: DataFrame, text: str = "text", max_rows: int = 2000)
     Ordinary identifiers are words, words joined in the usual ways, and numbers.  Random
     strings are digests of the words, written in hexadecimal and in base 64.
     """
-    words = (bounded_sample(docs.select(F.col(text).alias("text")).dropna(), "text", max_rows)
+    words = (bounded_sample(docs.select(F.col(text).alias("text")).dropna(), max_rows)
              .select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), F.lit(0))).alias("word")).distinct())
     digest = F.sha2("word", 256)
     number = F.abs(F.xxhash64("word")).cast("string")

@@ -119,7 +119,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     Rows without a label, text or id teach nothing.  Without any labelled text the
     lexicon alone decides.
     """
-    chosen = bounded_sample(labels.select(F.col(id_col).alias("id"), F.col(toxic).cast("int").alias("toxic")).dropna(), "id", max_rows)
+    chosen = bounded_sample(labels.select(F.col(id_col).alias("id"), F.col(toxic).cast("int").alias("toxic")).dropna(), max_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).dropna()
     labelled = cut_lineage(texts.join(F.broadcast(chosen), "id").select("text", "toxic"))
     voters = {v: i for i, v in enumerate(choose_voters(labelled))}

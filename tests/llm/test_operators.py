@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from idweave.llm import chat_format, decontaminate, html_text, jaccard_join, language_id, lattice_dedup, piece_codec, secret_scan, token_files, toxicity
+from idweave.llm import arrow_text, chat_format, decontaminate, html_text, jaccard_join, language_id, lattice_dedup, piece_codec, secret_scan, token_files, toxicity
 
 WORDS = [a + b for a in ("lan", "mer", "tos", "vik", "dor", "pel") for b in ("a", "en", "ist", "or", "um")]
 
@@ -170,6 +170,12 @@ def test_labeller_reads_all_words_and_learns_from_whole_pages(spark, monkeypatch
     assert lengths == {251}
 
 
+def test_samples_of_copies_and_of_many_rows(spark):
+    copies = spark.range(1000).selectExpr("concat('text ', id % 20) AS text")
+    assert sorted(r.text for r in arrow_text.bounded_sample(copies, 100).collect()) == sorted(f"text {i}" for i in range(20))
+    assert 0 < arrow_text.bounded_sample(spark.range(12_000_000), 10).count() < 30
+
+
 def test_toxicity_of_held_out_texts(spark):
     rows = [(i, " ".join(words(i, 30) + (["zorgling", "zorgen"][i % 2:][:1] if i % 5 == 0 else [])), int(i % 5 == 0)) for i in range(200)]
     data = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
