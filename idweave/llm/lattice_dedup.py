@@ -75,7 +75,9 @@ def duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector: str = "embe
     fit = (F.col("label").isNotNull() & F.exists("v", lambda x: x != 0)
            & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     rows = cut_lineage(rows.withColumn("v", F.when(fit, F.col("v"))))
-    nodes = cut_lineage(rows.filter("v IS NOT NULL").groupBy("label", "v").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+    # Ids may be null or repeated, so each distinct vector gets a number, which storing it makes final.
+    nodes = cut_lineage(rows.filter("v IS NOT NULL").groupBy("label", "v").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+                        .withColumn("node", F.monotonically_increasing_id()))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,19 +99,21 @@ def duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector: str = "embe
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (batch.column(c).flatten().to_numpy().reshape(len(batch), -1) for c in "xy")
-            cosine = np.einsum("ij,ij->i", x, y) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
-            yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(cosine >= least))
+            sizes = pc.list_value_length(batch.column("x")).to_numpy()
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
+                x, y = (part.column(c).flatten().to_numpy().reshape(-1, size) for c in "xy")
+                cosine = np.einsum("ij,ij->i", x, y) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
+                yield part.select(["a", "b", "n_a", "n_b"]).filter(pa.array(cosine >= least))
 
     side = {s: nodes.select(F.col("node").alias(s), F.col("copies").alias(f"n_{s}"), F.col("v").alias(v)) for s, v in ("ax", "by")}
     both = (pairs.join(side["a"], "a").join(side["b"], "b").filter("size(x) = size(y)").select("a", "b", "n_a", "n_b", "x", "y")
             .repartition("a", "b"))
-    one_size = both.withColumn("size", F.size("x")).sortWithinPartitions("size").drop("size")
-    id_type = nodes.schema["node"].dataType.simpleString()
-    links = cut_lineage(one_size.mapInArrow(verify, f"a {id_type}, b {id_type}, n_a long, n_b long"))
+    links = cut_lineage(both.mapInArrow(verify, "a long, b long, n_a long, n_b long"))
     partners = links.selectExpr("a AS node", "n_b AS n").union(links.selectExpr("b", "n_a")).groupBy("node").agg(F.sum("n").alias("others"))
-    groups = connected_components(links)
-    known = nodes.join(partners, "node", "left").join(groups, "node", "left").select(
-        "label", "v", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+    groups = cut_lineage(connected_components(links))
+    smallest = groups.join(nodes.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("smallest"))
+    known = nodes.join(partners, "node", "left").join(groups.join(smallest, "component"), "node", "left").select(
+        "label", "v", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("smallest", "first").alias("component_id"))
     return rows.join(known, ["label", "v"], "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
