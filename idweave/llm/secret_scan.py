@@ -23,8 +23,8 @@ PATTERNS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20, r"AKIA[A-Z0-9]{16}"),
     ("hex", r"[0-9a-f]+", 0, 24, r"[0-9a-f]{24}"),
 ]
-#: Tokens that the character models judge: long enough, with a digit, not digits alone.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
+#: Tokens that the character models judge: long enough, with a letter.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
 _SPANS = "array<struct<start: int, rank: int, end: int>>"
 
 
@@ -48,7 +48,7 @@ def _spans(text: str, pattern: str, group: int, least: int, can: str, rank: int)
 def labelled_samples(docs: DataFrame, text: str = "text", max_rows: int = 2000) -> DataFrame:
     """``(token, random)`` built from the words of about ``max_rows`` texts, the documented bound of the sample.
 
-    Ordinary identifiers are words, words joined in the usual ways, and numbers.  Random
+    Ordinary identifiers are words, words joined in the usual ways, with and without digits, and numbers.  Random
     strings are digests of the words, written in hexadecimal and in base 64.
     """
     words = (bounded_sample(docs.select(F.col(text).alias("text")).dropna(), max_rows)
@@ -57,6 +57,8 @@ def labelled_samples(docs: DataFrame, text: str = "text", max_rows: int = 2000)
     number = F.abs(F.xxhash64("word")).cast("string")
     made = [(F.col("word"), False), (F.concat_ws("_", "word", F.lower("word"), F.substring(number, 1, 2)), False),
             (F.concat("word", F.initcap("word"), F.substring(number, 1, 1)), False), (F.concat_ws("-", "word", F.substring(number, 1, 4)), False),
+            (F.concat(F.lower("word"), F.initcap("word"), F.initcap("word")), False), (F.upper(F.concat_ws("_", "word", "word")), False),
+            *[(F.concat_ws(mark, "word", F.lower("word")), False) for mark in ("-", "/", "+", "=", "--__//++==")],
             (number, False), (digest, True), (F.translate(F.base64(F.unhex(digest)), "=", ""), True)]
     return words.select(F.explode(F.array(*[F.struct(t.alias("token"), F.lit(r).alias("random")) for t, r in made])).alias("s")).select("s.*")
 

@@ -103,6 +103,15 @@ def test_secrets_by_pattern_and_by_character_models(spark):
     assert got[3].clean == "use [secret] now" and got[4].clean == texts[4] and got[5].clean is None
 
 
+def test_secrets_of_letters_alone(spark):
+    texts = ["use qZpVxKmLwRtBnYcJdFgH now", "lanaMerenTosistVikor", "lana-meren-tosist-vikor", "lana/meren/tosist/vikor", "LANA_MEREN_TOSIST", "lanamerentosistvikor",
+             "lana________________", "----------------lana"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    learned = spark.createDataFrame([(" ".join(a + b for a in WORDS for b in words(i, 3)),) for i in range(20)], "text string")
+    found = secret_scan.find_secrets(rows, secret_scan.train_character_models(secret_scan.labelled_samples(learned)), ["id"])
+    assert {r.id: [tuple(s) for s in r.secrets] for r in found.collect()} == {0: [(4, "random", 24)]} | {i: [] for i in range(1, 8)}
+
+
 def test_languages_from_words_and_unseen_words(spark):
     known = {"aa": "the house and the garden with a tree", "bb": "das haus und der garten mit einem baum"}
     rows = [(k, v + f" {v.split()[i % 8]}") for k, v in known.items() for i in range(10)] + [(None, "x"), ("aa", None)]
@@ -138,6 +147,17 @@ def test_vector_links_against_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i, *_ in odd)
 
 
+def test_vector_links_of_null_and_repeated_ids_and_two_lengths(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for ids, size in (((None, 1), 64), ((5, 5), 64), ((7, 8), 32), ((None, None), 32)):
+        centre = rng.normal(size=size)
+        rows += [(i, (centre + rng.normal(size=size) * 0.01).tolist(), 0) for i in ids]
+    got = lattice_dedup.duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").coalesce(1)).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (None, 1, 1), (1, 1, 1), (5, 1, 5), (5, 1, 5), (7, 1, 7), (8, 1, 7), (None, 1, None), (None, 1, None)]))
+
+
 def test_page_text_in_layouts_the_sample_lacks(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><article><h1>A &amp; B</h1><p><b>First  line.<br><p>Second\nline.</article>"
             "<footer>&copy; us</footer></body></html>")
