@@ -1,12 +1,11 @@
 """Similarity join on word n-grams: which texts share enough of their shingles, and which groups they form.
 
-A T-occurrence search after DivideSkip.  Two sets of a and b shingles whose Jaccard
-similarity reaches the threshold t have T = t * (a + b) / (1 + t) shingles in common.
-The inverted list of a single shingle may be very long, as many texts share a line or a
-passage, and merging such lists costs most.  So short lists are made first: one for each
-run of about five shingles, of which linked sets always share some.  Only these are
-merged.  For the pairs that they give, the long lists are settled by binary probes for
-each shingle, and pairs with T occurrences or more are links.
+An exact join by partition signatures.  The space of shingle hashes is cut into more ranges
+than two linked sets can have differences, so they hold the same shingles in some range.
+The hash of a range's shingles is a signature, and texts that share one are candidates.
+Many texts share a line or a passage, so lists of single shingles, merged to count what two
+texts have in common, would take far more disk.  Sizes and parities rule out most
+candidates; the whole sets of the others are compared.
 """
 
 from __future__ import annotations
