@@ -16,9 +16,11 @@ from idweave.llm.jaccard_join import jaccard_groups
 from idweave.llm.language_id import identify_languages, train_languages
 from idweave.llm.lattice_dedup import duplicate_vectors
 from idweave.llm.piece_codec import encode_pieces
+from idweave.llm.ranked_search import search_items
 from idweave.llm.secret_scan import PATTERNS, find_secrets, labelled_samples, train_character_models
 from idweave.llm.token_files import read_token_files, write_token_files
 from idweave.llm.toxicity import score_toxicity, train_toxicity
+from idweave.llm.word_codec import encode_words
 from idweave.session import ensure_checkpoint_dir
 
 
@@ -99,3 +101,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     pages = table(spark, root, "pages")
     return main_text(pages, train_labeller(pages), ["page_id", "url"]).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, in all documents."""
+    return search_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def word_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-pair ids of every document and the text decoded from them, as digests."""
+    coded = encode_words(table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"), ["doc_id"], decode=True)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
