@@ -443,3 +443,9 @@ def refresh_restart_after_failure(spark: SparkSession, root: str) -> DataFrame:
     """Replay every attempt, failed ones stopping after bronze; the final state must match."""
     from idweave.plans.refresh import replay_with_failures
     return replay_with_failures(spark, root).table_counts()
+
+
+def refresh_load_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Which refresh attempt brought each landed file load into the bronze tables."""
+    from idweave.plans.loads import replay_loads
+    return replay_loads(spark, root).ledger()
