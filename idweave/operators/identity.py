@@ -214,11 +214,11 @@ def universe_entries(raw_identity_map: DataFrame, customers: DataFrame,
     """The first run from which each ID belongs to the mapping's universe.
 
     Known customers (distinct, non-NULL, compared exactly) belong from run 1;
-    a swap target (self-swaps included) from the first run that sees it.
+    a swap target from the first run that sees it; a swap of an ID to itself makes it no target.
     Columns: user_id, enters.
     """
     base = customers.filter(F.col("user_id").isNotNull()).select("user_id", F.lit(1).alias("enters"))
-    targets = (edge_deliveries(raw_identity_map, cutoffs)
+    targets = (edge_deliveries(raw_identity_map, cutoffs).filter(F.col("old_user_id") != F.col("new_user_id"))
                .select(F.col("new_user_id").alias("user_id"), F.col("visible_from").alias("enters")))
     return base.unionByName(targets).groupBy("user_id").agg(F.min("enters").alias("enters"))
 
@@ -354,6 +354,31 @@ def identity_history_by_value(segments: DataFrame, cutoffs: Sequence[_dt.datetim
                          F.lead("valid_from").over(w2).alias("valid_to"))
 
 
+def published_cutoffs(runs: DataFrame, as_of: str | _dt.datetime) -> list[_dt.datetime]:
+    """Start times of the successful refreshes whose results were out by ``as_of``, in replay order.
+
+    A refresh is published when it finishes, or when it starts if the log has no end.
+    """
+    return successful_run_cutoffs(runs.filter(F.coalesce("finished_at", "started_at") <= ts_lit(as_of)))
+
+
+def history_as_of(raw_identity_map: DataFrame, customers: DataFrame, runs: DataFrame, as_of: str | _dt.datetime,
+                  default_from: str = DEFAULT_IDENTITY_FROM) -> DataFrame:
+    """The identity history as a reader found it at ``as_of``, with each user's mapping of that time.
+
+    Two clocks are kept apart: versions are valid in business time, but only what refreshes
+    had published by ``as_of`` exists.  A version closed later is still open, and swaps that
+    landed after the last of those refreshes started don't count, so the answer for a past
+    instant never changes.  Without any refresh by then there are no rows.
+    """
+    cutoffs = published_cutoffs(runs, as_of)
+    segments = cut_lineage(identity_segments(raw_identity_map, customers, cutoffs or [_dt.datetime.min.replace(year=1000)], default_from))
+    current = holding_at(segments, max(1, len(cutoffs)), "seg_from", "seg_to").select(
+        "user_id", F.col("unified_customer_id").alias("current_unified_customer_id"))
+    found = identity_history(segments).join(current, "user_id")
+    return found if cutoffs else found.limit(0)
+
+
 # --- graph views ---------------------------------------------------------------------------
 
 
@@ -364,6 +389,26 @@ def identity_cycles(bronze_edges: DataFrame) -> DataFrame:
     return cycles.join(sizes, "cycle").select(F.col("node").alias("user_id"), F.col("cycle").alias("cycle_id"), "cycle_size")
 
 
+def persons(swaps: DataFrame, events: DataFrame, ids: DataFrame, max_device_users: int = 5) -> DataFrame:
+    """``(user_id, person_id, person_ids)``: all ``ids``, grouped by swaps and by shared personal devices.
+
+    A device used by more than ``max_device_users`` different IDs is shared hardware, such as a
+    kiosk, and links nobody.  The IDs of a device are linked to the smallest of them, never
+    pair by pair.  A person is named by the smallest ID.
+    """
+    uses = events.select("device_id", "user_id").dropna().distinct()
+    devices = uses.groupBy("device_id").agg(F.count("*").alias("users"), F.min("user_id").alias("first"))
+    personal = devices.filter((F.col("users") > 1) & (F.col("users") <= max_device_users))
+    links = swaps.select(F.col("old_user_id").alias("a"), F.col("new_user_id").alias("b")).union(
+        uses.join(personal, "device_id").select("first", "user_id"))
+    groups = connected_components(links)
+    every = ids.union(swaps.select("old_user_id")).union(swaps.select("new_user_id")).dropna().distinct().toDF("user_id")
+    named = cut_lineage(every.join(groups, F.col("user_id") == F.col("node"), "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("person_id")))
+    return named.join(named.groupBy("person_id").agg(F.count("*").alias("person_ids")), "person_id").select(
+        "user_id", "person_id", "person_ids")
+
+
 def identity_components(bronze_edges: DataFrame) -> DataFrame:
     """Undirected connected components of all IDs in the swap edges, chains of any length included."""
     labels = cut_lineage(connected_components(bronze_edges, "old_user_id", "new_user_id")

@@ -18,6 +18,7 @@ from idweave.operators import customers as M
 from idweave.operators import enrich as E
 from idweave.operators import feeds as FD
 from idweave.operators import identity as I
+from idweave.operators import journeys as J
 from idweave.operators import quality as Q
 from idweave.plans.layers import Layers
 
@@ -52,6 +53,12 @@ def identity_history(spark: SparkSession, root: str) -> DataFrame:
     return Layers(spark, root).identity_history
 
 
+def history_as_of(spark: SparkSession, root: str, as_of: str = "2024-04-01 00:00:00") -> DataFrame:
+    """The identity mapping and its history as published at a past instant."""
+    raw = Layers(spark, root).raw
+    return I.history_as_of(raw.identity_map, raw.customers, raw.runs, as_of)
+
+
 def identity_history_by_value(spark: SparkSession, root: str) -> DataFrame:
     """History that versions on a changed unified ID, dated by the refresh start."""
     lay = Layers(spark, root)
@@ -84,6 +91,14 @@ def identity_components(spark: SparkSession, root: str) -> DataFrame:
     return I.identity_components(Layers(spark, root).bronze_edges)
 
 
+def graph_identity_resolution(spark: SparkSession, root: str, max_device_users: int = 5) -> DataFrame:
+    """IDs grouped into persons by swaps and by devices that few IDs share."""
+    lay = Layers(spark, root)
+    ids = lay.raw.customers.select("user_id").union(lay.bronze_events.select("user_id")).union(lay.bronze_orders.select("user_id"))
+    found = I.persons(lay.bronze_edges, lay.bronze_events, ids, max_device_users)
+    return E.attach_current(found, lay.identity_current)
+
+
 def identity_cycles(spark: SparkSession, root: str) -> DataFrame:
     """IDs lying on a directed swap cycle, grouped by strongly connected set."""
     return I.identity_cycles(Layers(spark, root).bronze_edges)
@@ -136,6 +151,26 @@ def orders_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     return Layers(spark, root).orders_pit
 
 
+def customer_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """All events, orders and ID swaps of each unified customer in order of time."""
+    lay = Layers(spark, root)
+    swaps = E.attach_current(lay.bronze_edges, lay.identity_current, "old_user_id")
+    return J.customer_timeline(lay.events_latest, lay.orders_latest, swaps)
+
+
+def order_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """What led to each order: the customer's app activity since their previous one."""
+    lay = Layers(spark, root)
+    return J.order_journeys(lay.orders_latest, lay.events_latest)
+
+
+def active_user_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each day's active-user count changed since it was first published, and why."""
+    from idweave.operators.restatements import active_user_restatements as restate
+    lay = Layers(spark, root)
+    return restate(lay.raw.events, lay.bronze_events, lay.history_segments, A.daily_active_users(lay.events_pit), lay.raw.runs, lay.run_cutoffs)
+
+
 # --- customers ----------------------------------------------------------------------------
 
 

@@ -31,7 +31,7 @@ identity_current AS (
     SELECT u.user_id, coalesce(m.unified_customer_id, u.user_id) AS unified_customer_id,
            coalesce(m.effective_from, TIMESTAMP '2024-01-01 00:00:00') AS effective_from,
            coalesce(m.hops, 0) AS hops
-    FROM user_universe u
+    FROM (SELECT user_id FROM customer_base WHERE user_id IS NOT NULL UNION SELECT new_user_id FROM swap_edges) u
     LEFT JOIN (SELECT * FROM latest_reachable
                UNION ALL SELECT user_id, unified_customer_id, effective_from, 0 FROM terminal_identities) m
       ON u.user_id = m.user_id

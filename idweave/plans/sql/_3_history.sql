@@ -35,7 +35,7 @@ run_current AS (
     SELECT u.run, u.user_id, coalesce(m.unified_customer_id, u.user_id) AS unified_customer_id,
            coalesce(m.effective_from, TIMESTAMP '2024-01-01 00:00:00') AS effective_from
     FROM (SELECT r.run, c.user_id FROM runs r, (SELECT DISTINCT user_id FROM customer_base WHERE user_id IS NOT NULL) c
-          UNION SELECT run, new_user_id FROM run_edges) u
+          UNION SELECT run, new_user_id FROM run_swaps) u
     LEFT JOIN run_mapping m ON u.run = m.run AND u.user_id = m.user_id
 ),
 identity_history AS (
