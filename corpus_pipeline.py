@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.llm.decontaminate import benchmark_hits
-from idweave.llm.jaccard_join import BROADCAST_IDS, jaccard_groups
+from idweave.llm.jaccard_join import jaccard_groups
 from idweave.llm.language_id import UNDETERMINED, identify_languages, train_languages
 from idweave.llm.piece_codec import encode_pieces
 from idweave.llm.queries import table, tokenizer_path
@@ -45,9 +45,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     named = F.struct(F.col(names[docs.columns.index("doc_id")]).alias("doc_id"), F.xxhash64(text).alias("hash"))
     groups = cut_lineage(jaccard_groups(plain.select(named.alias("id"), F.col(text).alias("text")), "id")
                          .groupBy("id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows")))
-    # Only documents with copies are listed, and texts aren't shuffled while that list is small.
-    listed = groups.filter("id != first OR rows > 1").select(F.col("id").alias("listed"), (F.col("id") == F.col("first")).alias("stays"))
-    listed = F.broadcast(listed) if listed.count() <= BROADCAST_IDS else listed
+    # Only documents with copies are listed; adaptive execution keeps the texts in place while that list is small.
+    listed = cut_lineage(groups.filter("id != first OR rows > 1").select(F.col("id").alias("listed"), (F.col("id") == F.col("first")).alias("stays")))
     marked = plain.withColumn("id", named).join(listed, F.col("id") == F.col("listed"), "left")
     repeated = marked.filter("stays").dropDuplicates(["id"])
     return marked.filter("listed IS NULL").union(repeated).select(*names).toDF(*docs.columns)
