@@ -1,11 +1,13 @@
 """Similarity join on word n-grams: which texts share enough of their shingles, and which groups they form.
 
-An exact join by partition signatures.  The space of shingle hashes is cut into more ranges
-than two linked sets can have differences, so they hold the same shingles in some range.
-The hash of a range's shingles is a signature, and texts that share one are candidates.
-Many texts share a line or a passage, so lists of single shingles, merged to count what two
-texts have in common, would take far more disk.  Sizes and parities rule out most
-candidates; the whole sets of the others are compared.
+An exact T-occurrence search in the manner of DivideSkip.  The space of shingle hashes is cut
+into so many ranges that two linked sets hold the same shingles in at least ``OVERLAP`` of
+them.  The hash of a range's shingles is a *run*, and each run has an inverted list of the
+texts that hold it.  A text that is found in fewer than ``OVERLAP`` lists with others links with
+nothing.  Of the others' lists, the longest ``OVERLAP - 1`` never make candidates: texts that
+reach the overlap also meet in a shorter one.  So a line or passage that many texts share
+makes long lists but hardly any pairs.  Shuffles sort and merge the short lists; candidates
+are then probed by binary search in their whole sets.
 """
 
 from __future__ import annotations
@@ -14,16 +16,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.graph import connected_components
 from idweave.llm.arrow_text import limit_batches, map_text, text_bytes
 from idweave.llm.word_hashes import BETWEEN_SPACES, HASHED_BYTES, Words, mixed
-from idweave.session import cut_lineage
+from idweave.session import cut_lineage, scratch_tables
 
-#: Ids of texts to verify are broadcast up to this number (16 MB), and joined by a shuffle beyond it.
-BROADCAST_IDS = 2_000_000
+#: Runs that linked sets have in common at least.
+OVERLAP = 4
 
 
 def shingle_sets(block: pa.RecordBatch, words: int) -> list[np.ndarray]:
@@ -59,11 +61,12 @@ def size_classes(percent: int) -> Iterator[tuple[int, int]]:
 
 
 def run_hashes(shingles: np.ndarray, percent: int, classes: list[tuple[int, int]]) -> np.ndarray:
-    """Hashes of runs of shingles such that linked sets have at least one in common.
+    """Hashes of runs of shingles such that linked sets have at least ``OVERLAP`` of one family in common.
 
-    Hash space is cut into more ranges than a linked pair has differences, so some range
-    holds the same shingles in both sets.  Ranges without shingles say nothing; spare
+    Hash space is cut into more ranges than a linked pair has differences, so some ranges
+    hold the same shingles in both sets.  Ranges without shingles say nothing; spare
     ranges make up for a few of them, and a set with more adds the runs of another cut.
+    The last three bits of a run name its family: the class of sizes and the cut.
     """
     own = next(i for i, (largest, _) in enumerate(classes) if largest >= len(shingles))
     found = []
@@ -72,7 +75,7 @@ def run_hashes(shingles: np.ndarray, percent: int, classes: list[tuple[int, int]
         if not differences:
             continue  # only equal sets link, and these are one node already
         spare = 1 + differences // 30
-        ranges = differences + 1 + spare
+        ranges = differences + OVERLAP + spare
         for cut in range(4):
             ordered = np.sort(mixed(shingles + np.uint64(cut))) if cut else shingles
             place = ((ordered >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
@@ -82,7 +85,8 @@ def run_hashes(shingles: np.ndarray, percent: int, classes: list[tuple[int, int]
             if not enough and cut == 3:
                 empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), kept)
                 runs, kept = np.concatenate([runs, np.zeros(len(empty), np.uint64)]), np.concatenate([kept, empty])
-            found.append(mixed(runs + mixed(kept + np.uint64((4 * number + cut) << 32))))
+            hashes = mixed(runs + mixed(kept + np.uint64((4 * number + cut) << 32)))
+            found.append(hashes & ~np.uint64(7) | np.uint64(4 * (number % 2) + cut))
             if enough:
                 break
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
@@ -116,47 +120,63 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
 
     def make() -> Callable[[pa.RecordBatch], dict[str, pa.Array]]:
-        more, classes = size_classes(percent), []
+        more, classes, seen = size_classes(percent), [], set()
 
         def columns(block: pa.RecordBatch) -> dict[str, pa.Array]:
-            sizes, keys, runs, odd, seen = [], [], [], [], set()
+            sizes, keys, runs, odd = [], [], [], []
             for s in shingle_sets(block, words):
                 while not classes or classes[-1][0] < len(s):
                     classes.append(next(more))
                 key = set_key(s) if len(s) else None
+                first = key is not None and key not in seen
                 sizes.append(len(s))
                 keys.append(key)
-                runs.append(None if key is None or key in seen else run_hashes(s, percent, classes).view(np.int64))
-                odd.append(parities(s))
+                # Copies that a task meets again need no runs of their own.
+                runs.append(run_hashes(s, percent, classes).view(np.int64) if first else None)
+                odd.append(parities(s) if first else None)
+                if len(seen) > 1_000_000:
+                    seen.clear()
                 seen.add(key)
             return {"n_shingles": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()),
                     "runs": pa.array(runs, pa.list_(pa.int64())), "odd": pa.array(odd, pa.list_(pa.int64()))}
         return columns
 
-    rows = cut_lineage(map_text(docs, ["id"], "text", "n_shingles long, set_key binary, runs array<long>, odd array<long>", make, HASHED_BYTES))
-    kept = rows.filter("runs IS NOT NULL")
-    shared = cut_lineage(kept.groupBy("set_key").agg(F.first("runs").alias("runs")).select(F.explode("runs").alias("run"), "set_key")
-                         .selectExpr("*", "count(*) OVER (PARTITION BY run) AS length").filter("length > 1"))
-    about = kept.groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("odd").alias("odd"), F.min("id").alias("any_id"))
+    with scratch_tables(docs.sparkSession) as store:
+        rows = store(map_text(docs, ["id"], "text", "n_shingles long, set_key binary, runs array<long>, odd array<long>", make, HASHED_BYTES))
+        lists = store(_short_lists(rows, store))
+        first = _links(docs, words, percent, _candidates(lists, percent, "place_a = 1"), store)
+        groups = cut_lineage(connected_components(first))
+        named = groups.select(_node("node").alias("node"), _node("component").alias("component"))
+        rest = (lists.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                .selectExpr("*", "min(component) OVER (PARTITION BY run) AS lowest", "max(component) OVER (PARTITION BY run) AS highest")
+                .filter("lowest != highest").drop("lowest", "highest"))
+        others = _links(docs, words, percent, _candidates(store(rest), percent, "place_a > 1 AND component != component_a"), store)
+        if not others.isEmpty():
+            groups = cut_lineage(connected_components(first.union(others)))
+        result = rows.select("id", "n_shingles", "set_key").join(groups, F.col("set_key") == F.col("node"), "left").withColumn(
+            "group", F.coalesce("component", "set_key"))
+        smallest = result.filter("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("smallest"))
+        return cut_lineage(result.join(smallest, "group", "left").select(
+            F.col("id").alias(id_col), "n_shingles", F.coalesce("smallest", "id").alias("component_id")))
+
+
+def _node(key: str) -> Column:
+    """The number that stands for a set in lists: half of its key.  Links are named by whole keys."""
+    return F.conv(F.hex(F.substring(key, 1, 8)), 16, -10).cast("long")
+
+
+def _short_lists(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(run, node, n, odd, any_id, place)``: the lists that make candidates, each text's longest left out."""
+    held = rows.filter("runs IS NOT NULL").withColumn("node", _node("set_key"))
+    listed = (held.select(F.explode("runs").alias("run"), "node").repartition("run").dropDuplicates(["run", "node"])
+              .selectExpr("*", "count(*) OVER (PARTITION BY run) AS length").filter("length > 1"))
+    short = store(listed.selectExpr("*", "row_number() OVER (PARTITION BY node, run & 7 ORDER BY length DESC, run) AS longest")
+                  .filter(f"longest >= {OVERLAP}"))
+    about = held.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("odd").alias("odd"), F.min("id").alias("any_id"))
     # The text that others were copied from shares most with them, so it comes first in each list.
-    common = shared.groupBy("set_key").agg(F.sum("length").alias("common")).join(about, "set_key")
-    lists = cut_lineage(shared.drop("length").join(common, "set_key").selectExpr(
-        "run", "set_key", "n", "odd", "any_id", "row_number() OVER (PARTITION BY run ORDER BY common DESC, set_key) AS place"))
-
-    first = _links(docs, words, percent, _candidates(lists, percent, "place_a = 1"))
-    groups = cut_lineage(connected_components(first))
-    rest = (lists.join(groups, F.col("set_key") == F.col("node"), "left")
-            .withColumn("component", F.coalesce("component", "set_key")).drop("node")
-            .selectExpr("*", "min(component) OVER (PARTITION BY run) AS lowest", "max(component) OVER (PARTITION BY run) AS highest")
-            .filter("lowest != highest").drop("lowest", "highest"))
-    others = _links(docs, words, percent, _candidates(cut_lineage(rest), percent, "place_a > 1 AND component != component_a"))
-    if not others.isEmpty():
-        groups = cut_lineage(connected_components(first.union(others)))
-    result = rows.select("id", "n_shingles", "set_key").join(groups, F.col("set_key") == F.col("node"), "left").withColumn(
-        "group", F.coalesce("component", "set_key"))
-    smallest = result.filter("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("smallest"))
-    return result.join(smallest, "group", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("smallest", "id").alias("component_id"))
+    common = short.groupBy("node").agg(F.sum("length").alias("common")).join(about, "node")
+    return short.select("run", "node").join(common, "node").selectExpr(
+        "run", "node", "n", "odd", "any_id", "row_number() OVER (PARTITION BY run ORDER BY common DESC, node) AS place")
 
 
 def _candidates(lists: DataFrame, percent: int, which: str) -> DataFrame:
@@ -166,16 +186,15 @@ def _candidates(lists: DataFrame, percent: int, which: str) -> DataFrame:
     return (lists.join(first, "run").filter("place > place_a").filter(which)
             .filter(f"100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
             .filter(f"{100 + percent} * ({differ}) <= {100 - percent} * (n + n_a)")
-            .select(F.col("set_key_a").alias("a"), F.col("set_key").alias("b"), F.col("any_id_a").alias("id_a"), F.col("any_id").alias("id_b"))
+            .select(F.col("node_a").alias("a"), F.col("node").alias("b"), F.col("any_id_a").alias("id_a"), F.col("any_id").alias("id_b"))
             .dropDuplicates(["a", "b"]))
 
 
-def _links(docs: DataFrame, words: int, percent: int, pairs: DataFrame) -> DataFrame:
-    """Those pairs whose sets reach the threshold."""
-    likely = cut_lineage(pairs)
-    ids = cut_lineage(likely.select(F.col("id_a").alias("wanted")).union(likely.select("id_b")).distinct())
-    few = ids.count() <= BROADCAST_IDS
-    wanted = docs.join(F.broadcast(ids) if few else ids, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
+def _links(docs: DataFrame, words: int, percent: int, pairs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keys of those pairs whose sets reach the threshold."""
+    likely = store(pairs)
+    ids = store(likely.select(F.col("id_a").alias("wanted")).union(likely.select("id_b")).distinct())
+    wanted = docs.join(ids, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
 
     def make() -> Callable[[pa.RecordBatch], dict[str, pa.Array]]:
         def columns(block: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -184,7 +203,7 @@ def _links(docs: DataFrame, words: int, percent: int, pairs: DataFrame) -> DataF
                     "shingles": pa.array([s.tobytes() for s in found], pa.binary())}
         return columns
 
-    whole = cut_lineage(map_text(wanted, [], "text", "set_key binary, shingles binary", make, HASHED_BYTES).dropDuplicates(["set_key"]))
+    whole = store(map_text(wanted, [], "text", "set_key binary, shingles binary", make, HASHED_BYTES).dropDuplicates(["set_key"]))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,10 +214,9 @@ def _links(docs: DataFrame, words: int, percent: int, pairs: DataFrame) -> DataF
                     x, y = y, x
                 common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column("key_a"), batch.column("key_b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     limit_batches(docs.sparkSession)
-    return cut_lineage(
-        likely.select("a", "b").join(whole.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(whole.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
-        .select("a", "b", "x", "y").mapInArrow(probe, "a binary, b binary"))
+    side = lambda name, shingles: whole.select(_node("set_key").alias(name), F.col("set_key").alias(f"key_{name}"), F.col("shingles").alias(shingles))
+    return cut_lineage(likely.select("a", "b").join(side("a", "x"), "a").join(side("b", "y"), "b")
+                       .select("key_a", "key_b", "x", "y").mapInArrow(probe, "a binary, b binary"))
