@@ -195,11 +195,9 @@ def hourly_counts_handler(store: TableStore, lateness: _dt.timedelta):
         tables.write("hourly_event_counts", merged)
         new_max = counted.agg(F.max("event_timestamp")).first()[0]
         top = max([t for t in (carried, new_max) if t is not None], default=None)
-        # A repeat of an event older than the bound is dropped as late anyway, so its ID can go.
-        ids = first.select("event_id", "event_timestamp")
+        # IDs are kept for good: a redelivery may carry a later time than the event had at first.
+        ids = first.select("event_id")
         ids = ids if seen is None else seen.unionByName(ids)
-        if top is not None:
-            ids = ids.filter(F.col("event_timestamp") >= F.lit(top - lateness).cast("timestamp_ntz"))
         tables.write("seen_event_ids", ids)
         tables.write("event_time_mark", store.spark.createDataFrame([(top,)], T.StructType(
             [T.StructField("max_ts", T.TimestampNTZType())])))

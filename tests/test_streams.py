@@ -43,7 +43,7 @@ def event(key, at, loaded, kind="view"):
 ORDERS = [[order(t(2), "10", t(3))], [order(t(5), "12", t(6))]]
 EVENTS = [[event("e1", t(2, 10, 5), t(2, 11)), event("e0", t(1, 1), t(2, 11))],
           [event("e1", t(2, 10, 5), t(2, 12), "click"), event("e2", t(2, 10, 59), t(2, 12)), event("e3", t(9), t(9, 1))],
-          [event("e2", t(2, 10, 59), t(9, 2)), event("e4", t(2, 10), t(9, 2)), event("e5", t(8, 23, 30), t(9, 2))]]
+          [event("e2", t(8, 23, 59), t(9, 2)), event("e4", t(2, 10), t(9, 2)), event("e5", t(8, 23, 30), t(9, 2))]]
 
 
 @pytest.mark.parametrize("job, schema, batches, make, expected", [
@@ -65,7 +65,7 @@ def test_batch_stopped_after_any_write_is_applied_once(spark, tmp_path, job, sch
     state = S.BatchState(TableStore(spark, root), job)
     assert {tuple(r) for r in state.read(job).collect()} == expected
     if job == "hourly_event_counts":
-        assert {r.event_id for r in state.read("seen_event_ids").collect()} == {"e3", "e5"}
+        assert {r.event_id for r in state.read("seen_event_ids").collect()} == {"e0", "e1", "e2", "e3", "e4", "e5"}
 
 
 def test_sessions_run_across_hours_and_midnight(spark):
