@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from idweave.llm.arrow_text import bounded_sample, map_text
 from idweave.llm.word_hashes import BETWEEN_SPACES, Words
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<svg(?:\s[^>]*)?/>|<(script|style|noscript|template|svg|title)(?![\w:-]).*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<svg(?:\s[^>]*)?/>|<(script|style|noscript|template|svg|title)(?![\w:-]).*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>|([^<]+|<)""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that stay inside a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",

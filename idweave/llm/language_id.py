@@ -19,6 +19,14 @@ UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str | None) -> list[str]:
+    """Runs of letters in lower case.  Signs such as ½ and ² are no letters."""
+    words = _WORD.findall((text or "").lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
 @dataclass
 class LanguageModel:
     """Log frequency per language of known words, and of character n-grams of padded words."""
@@ -63,8 +71,9 @@ def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict
     """Centred log frequency of the ``most`` frequent keys, one figure per language."""
     if not languages:
         return {}
-    top = (counts.groupBy("key").pivot("lang", languages).sum("count").na.fill(0)
-           .withColumn("all", sum(F.col(f"`{x}`") for x in languages)).filter("all > 1").orderBy(F.desc("all"), "key").limit(most))
+    # Languages are columns by number, as their names may differ in case only or clash with others.
+    each = [F.sum(F.when(F.col("lang") == x, F.col("count")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]
+    top = counts.groupBy("key").agg(*each, F.sum("count").alias("all")).filter("all > 1").orderBy(F.desc("all"), "key").limit(most)
     rows = top.collect()
     table = np.array([r[1:-1] for r in rows], float).reshape(len(rows), len(languages))
     logs = np.log((table + 0.5) / (table.sum(0) + 0.5 * len(rows)))
@@ -113,7 +122,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], t
         def columns(block: pa.RecordBatch) -> dict[str, pa.Array]:
             names, scores = [], []
             for value in block.column(text).to_pylist():
-                words = _WORD.findall((value or "").lower())
+                words = words_of(value)
                 if not words or not languages:
                     names.append(UNDETERMINED)
                     scores.append(0.0)

@@ -121,6 +121,15 @@ def test_languages_from_words_and_unseen_words(spark):
     assert got[0][0] == "aa" and got[1][0] == "bb" and got[2] == got[3] == ("und", 0.0)
 
 
+def test_languages_whose_names_clash_and_texts_of_number_signs(spark):
+    known = {"en": "the house and the garden", "EN": "das haus und der garten", "key": "la maison et le jardin", "all": "la casa y el huerto"}
+    rows = [(k, v) for k, v in known.items() for _ in range(5)]
+    model = language_id.train_languages(spark.createDataFrame(rows, "lang string, text string"))
+    tests = spark.createDataFrame([(v,) for v in known.values()] + [("½ 12",), ("x² ½",)], "text string")
+    got = {r.text: r.lang_pred for r in language_id.identify_languages(tests, model, ["text"]).collect()}
+    assert got.pop("½ 12") == "und" and got.pop("x² ½") != "und" and got == {v: k for k, v in known.items()}
+
+
 def test_only_maximal_conversations_stay(spark):
     chat = [("user", "hi"), ("bot", "hello"), ("user", None)]
     rows = [(c, i, r, t) for c, n in ((1, 1), (2, 2), (3, 3), (4, 3)) for i, (r, t) in enumerate(chat[:n])]
@@ -175,6 +184,8 @@ def test_page_text_in_layouts_the_sample_lacks(spark):
     "<head><title>T</title>All of it.",
     "<head><title>T</title></head><p>All <svg class=a /><svg/>of <svg><path/><text>no</text></svg>it.",
     "<p>All of <svg-icon name=a></svg-icon>it.",
+    """<p title="a > b" class='x>y'>All <a title = "1 > 0" href=x>of</a> <b title=it's>it.</b>""",
+    """<p title="never closed>All of it.""",
 ])
 def test_open_heads_and_empty_images_keep_the_text(page):
     assert " ".join(b.text for b in html_text.page_blocks(page)) == "All of it."
