@@ -21,6 +21,7 @@ from idweave.operators import identity as I
 from idweave.operators import journeys as J
 from idweave.operators import quality as Q
 from idweave.plans.layers import Layers
+from idweave.session import cut_lineage
 
 # --- bronze -------------------------------------------------------------------------------
 
@@ -484,3 +485,25 @@ def refresh_load_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Which refresh attempt brought each landed file load into the bronze tables."""
     from idweave.plans.loads import replay_loads
     return replay_loads(spark, root).ledger()
+
+
+#: Views of the reporting layer, over its tables.
+REPORTING_VIEWS = {
+    "repeat_rate_by_segment": "SELECT value_segment AS segment, CAST(avg(is_repeat_customer) AS DOUBLE) AS repeat_rate"
+                              " FROM customer_value_metrics GROUP BY value_segment",
+    "cohort_decay": "SELECT cohort_month, month_num, retention_percent FROM cohort_retention ORDER BY cohort_month, month_num",
+}
+
+
+def publish_reporting_layer(spark: SparkSession, root: str, layer_root: str | None = None) -> DataFrame:
+    """Publish the main results as lasting tables and views; rows of each, as another session reads them."""
+    from idweave.plans.refresh import new_store_root
+    from idweave.sources.reporting import ReportingLayer
+    lay, target = Layers(spark, root), layer_root or new_store_root(spark)
+    retention = cut_lineage(lay.cohort_retention)
+    # Sessions of their own, so that the caller's has no names added.
+    ReportingLayer(spark.newSession(), target).publish({
+        "customer_metrics": lay.customer_metrics, "customer_value_metrics": lay.customer_value_metrics,
+        "daily_active_users": A.daily_active_users(lay.events_pit), "cohort_retention": retention,
+        "cohort_retention_pivot": C.retention_pivot(retention)}, REPORTING_VIEWS)
+    return spark.createDataFrame(ReportingLayer(spark.newSession(), target).row_counts(), "relation_name string, relation_type string, row_count bigint")
