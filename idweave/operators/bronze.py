@@ -39,8 +39,8 @@ def clean_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """Type raw orders: whole-number amounts, status and priority trimmed (case kept)."""
+def clean_orders(raw: DataFrame, *more: str) -> DataFrame:
+    """Type raw orders: whole-number amounts, status and priority trimmed (case kept); ``more`` columns stay."""
     return raw.select(
         "order_id", "user_id",
         whole_amount("order_amount").alias("order_amount"),
@@ -48,7 +48,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
         F.col("order_timestamp").cast("timestamp_ntz").alias("order_timestamp"),
         trim_spaces("order_priority").alias("order_priority"),
         F.col("ingestion_timestamp").cast("timestamp_ntz").alias("ingestion_timestamp"),
-        "source_file",
+        "source_file", *more,
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from idweave.functions.columns import (DEFAULT_AS_OF, calendar_days, calendar_months, exact_ratio,
                                        month_start, ts_lit)
 from idweave.functions.ranking import count_strictly_below
+from idweave.operators.bronze import ORDER_COLUMNS, clean_orders, latest_per_key
 from idweave.session import cut_lineage
 
 # Revenue thresholds of the value segments and the order count above which a
@@ -73,6 +74,64 @@ def repeat_rate_by_segment(value_metrics: DataFrame) -> DataFrame:
         F.avg("is_repeat_customer").cast("double").alias("repeat_rate"))
 
 
+def segment_migrations(orders_latest: DataFrame, first_month: str = "2024-01-01", months: int = 6) -> DataFrame:
+    """Customers per month who moved from one value segment to another, or stayed in theirs.
+
+    A customer's segment at a month's end follows from all their revenue until then; before
+    their first order they are ``New``.  Revenue at all month ends comes from one aggregate
+    per customer, so orders are shuffled once and combined before.
+    """
+    first = _dt.date.fromisoformat(first_month)
+    starts = [_dt.date(first.year + (first.month - 1 + i) // 12, (first.month - 1 + i) % 12 + 1, 1) for i in range(months + 1)]
+    placed = orders_latest.filter("unified_customer_id IS NOT NULL AND order_timestamp IS NOT NULL")
+    amount = F.coalesce("order_amount", F.lit(0))
+    # Column n is the revenue before month n begins: NULL without any order.
+    revenue = placed.groupBy("unified_customer_id").agg(
+        *[F.sum(F.when(F.col("order_timestamp") < ts_lit(start), amount)).alias(f"before{n}") for n, start in enumerate(starts)])
+    moves = F.array(*[F.when(F.col(f"before{n + 1}").isNotNull(), F.struct(
+        ts_lit(starts[n]).alias("month"),
+        F.when(F.col(f"before{n}").isNull(), "New").otherwise(value_segment(F.col(f"before{n}"))).alias("from_segment"),
+        value_segment(F.col(f"before{n + 1}")).alias("to_segment"))) for n in range(months)])
+    return revenue.select(F.inline(F.array_compact(moves))).groupBy("month", "from_segment", "to_segment").agg(
+        F.count("*").alias("customers"))
+
+
+def revenue_reconciliation(raw_orders: DataFrame, identity_current: DataFrame) -> DataFrame:
+    """Per order day, the steps from the delivered amounts to the published revenue.
+
+    delivered - no key - superseded + rounding = unassigned + customer revenue.  An order's
+    deliveries may carry different days; each amount counts on its own row's day, so what was
+    superseded is the difference between all deliveries with a key and those kept.
+    """
+    cents = F.coalesce(F.col("order_amount").cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)"))
+    raw = raw_orders.withColumn("cents", cents)
+    parts = ("delivered", "keyed", "kept", "published", "assigned")
+
+    def by_day(rows: DataFrame, **sums: Column) -> DataFrame:
+        none = F.lit(0).cast("decimal(28,2)")
+        return rows.groupBy(F.to_date("order_timestamp").alias("order_date")).agg(
+            *[F.sum(sums.get(part, none)).cast("decimal(28,2)").alias(part) for part in parts])
+
+    keyed = F.when(F.col("order_id").isNotNull(), F.col("cents")).otherwise(0)
+    order = [c for c in ORDER_COLUMNS if c not in ("order_id", "ingestion_timestamp")]
+    clean = clean_orders(raw, "cents").filter("order_id IS NOT NULL")
+    kept = latest_per_key(clean, ["order_id"], ["ingestion_timestamp", *order, "cents"])
+    customers = identity_current.select(F.col("user_id").alias("_user"), "unified_customer_id")
+    whole = F.coalesce("order_amount", F.lit(0)).cast("decimal(28,2)")
+    days = by_day(raw, delivered=F.col("cents"), keyed=keyed).union(
+        by_day(kept.join(customers, F.col("user_id") == F.col("_user"), "left"), kept=F.col("cents"), published=whole,
+               assigned=F.when(F.col("unified_customer_id").isNotNull(), whole).otherwise(0)))
+    total = days.groupBy("order_date").agg(*[F.sum(part).alias(part) for part in parts])
+    money = "decimal(38,2)"
+    return total.select(
+        "order_date", F.col("delivered").cast(money).alias("delivered_amount"),
+        (F.col("delivered") - F.col("keyed")).cast(money).alias("no_key_amount"),
+        (F.col("keyed") - F.col("kept")).cast(money).alias("superseded_amount"),
+        (F.col("published") - F.col("kept")).cast(money).alias("rounding_amount"),
+        (F.col("published") - F.col("assigned")).cast("bigint").alias("unassigned_revenue"),
+        F.col("assigned").cast("bigint").alias("customer_revenue"))
+
+
 def with_segment(orders_latest: DataFrame, value_metrics: DataFrame) -> DataFrame:
     """Orders tagged with their customer's value segment (the NULL customer included).
 

@@ -65,7 +65,7 @@ def successful_run_cutoffs(runs: DataFrame) -> list[_dt.datetime]:
     return [r["started_at"] for r in rows]
 
 
-def _run_index(ts: Column, cutoffs: Sequence[_dt.datetime] | None) -> Column:
+def run_index(ts: Column, cutoffs: Sequence[_dt.datetime] | None) -> Column:
     """First run (1-based) whose start is at or after ``ts``: the run that first sees a load."""
     if cutoffs is None:
         return F.lit(1)
@@ -82,17 +82,17 @@ def edge_deliveries(raw_identity_map: DataFrame, cutoffs: Sequence[_dt.datetime]
     """
     k = 1 if cutoffs is None else len(cutoffs)
     edges = drop_null_keys(clean_identity_map(raw_identity_map), ["old_user_id", "new_user_id"])
-    tagged = edges.withColumn("visible_from", _run_index(F.col("ingestion_timestamp"), cutoffs))
+    tagged = edges.withColumn("visible_from", run_index(F.col("ingestion_timestamp"), cutoffs))
     return tagged.filter(F.col("visible_from") <= F.lit(k))
 
 
 def edge_versions(raw_identity_map: DataFrame, cutoffs: Sequence[_dt.datetime] | None) -> DataFrame:
     """Each swap pair's bronze edge over the runs, self-swaps excluded.
 
-    Columns: old_user_id, new_user_id, effective_from, lo, hi.  A delivery seen
-    first at a later run always has a later load time, so it replaces the
-    pair's edge from that run on; within one run the usual bronze tie-break
-    picks the winner.
+    Columns: old_user_id, new_user_id, effective_from, lo, hi, and known_from,
+    the first run that saw the pair at all.  A delivery seen first at a later
+    run always has a later load time, so it replaces the pair's edge from that
+    run on; within one run the usual bronze tie-break picks the winner.
     """
     k = 1 if cutoffs is None else len(cutoffs)
     d = edge_deliveries(raw_identity_map, cutoffs).filter(F.col("old_user_id") != F.col("new_user_id"))
@@ -103,6 +103,7 @@ def edge_versions(raw_identity_map: DataFrame, cutoffs: Sequence[_dt.datetime] |
         "old_user_id", "new_user_id", "effective_from",
         F.col("visible_from").alias(LO),
         F.coalesce(F.lead("visible_from").over(w), F.lit(k + 1)).alias(HI),
+        F.first("visible_from").over(w).alias("known_from"),
     )
 
 
@@ -110,15 +111,19 @@ def enumerate_paths(versions: DataFrame, max_hops: int | None = None) -> DataFra
     """Every simple path over the edge versions, with the runs it holds for.
 
     Columns: old_user_id (start), new_user_id (end), effective_from (last
-    edge's time), hops, lo, hi.  One equi-join per hop; the loop ends when no
-    path can be extended without revisiting an ID.
+    edge's time), hops, lo, hi, and the newest run that first saw its first
+    edge (first_known) or one of the others (rest_known, 0 for a single edge).
+    One equi-join per hop; the loop ends when no path can be extended without
+    revisiting an ID.
     """
     step = versions.select(
         F.col("old_user_id").alias("_o"), F.col("new_user_id").alias("_n"),
         F.col("effective_from").alias("_t"), F.col(LO).alias("_lo"), F.col(HI).alias("_hi"),
+        F.col("known_from").alias("_known"),
     )
     frontier = cut_lineage(versions.select(
         "old_user_id", "new_user_id", "effective_from", F.lit(1).alias("hops"), LO, HI,
+        F.col("known_from").alias("first_known"), F.lit(0).alias("rest_known"),
         F.array("old_user_id", "new_user_id").alias("_visited"),
     ))
     parts = [frontier]
@@ -130,6 +135,7 @@ def enumerate_paths(versions: DataFrame, max_hops: int | None = None) -> DataFra
                    "old_user_id", F.col("_n").alias("new_user_id"), F.col("_t").alias("effective_from"),
                    (F.col("hops") + 1).alias("hops"),
                    F.greatest(LO, "_lo").alias(LO), F.least(HI, "_hi").alias(HI),
+                   "first_known", F.greatest("rest_known", "_known").alias("rest_known"),
                    F.concat("_visited", F.array("_n")).alias("_visited"))
                .filter(F.col(LO) < F.col(HI)))
         nxt = cut_lineage(nxt)
@@ -278,7 +284,8 @@ def identity_chain(bronze_edges: DataFrame) -> DataFrame:
 
 def _final_versions(bronze_edges: DataFrame) -> DataFrame:
     return (bronze_edges.filter(F.col("old_user_id") != F.col("new_user_id"))
-            .select("old_user_id", "new_user_id", "effective_from", F.lit(1).alias(LO), F.lit(2).alias(HI)))
+            .select("old_user_id", "new_user_id", "effective_from", F.lit(1).alias(LO), F.lit(2).alias(HI),
+                    F.lit(1).alias("known_from")))
 
 
 def latest_reachable(paths: DataFrame) -> DataFrame:
@@ -354,6 +361,33 @@ def identity_history_by_value(segments: DataFrame, cutoffs: Sequence[_dt.datetim
                          F.lead("valid_from").over(w2).alias("valid_to"))
 
 
+#: Why a user's unified ID changed, the first that applies.
+CHANGE_REASONS = ("new_swap", "chain_extension", "redelivered_swap")
+
+
+def identity_merge_audit(segments: DataFrame, paths: DataFrame, runs: DataFrame) -> DataFrame:
+    """Users whose unified ID a refresh changed, with the ID before and after, and the reason.
+
+    The reason lies in the path that decides the new mapping: its first swap is new to that
+    refresh, a later one is, or none is and a redelivery moved a swap's time.  ``segments``
+    and ``paths`` hold for the successful refreshes in ``runs``, numbered from 1.
+    """
+    before = F.lag("unified_customer_id").over(Window.partitionBy("user_id").orderBy("seg_from"))
+    changed = segments.withColumn("before", before).filter("before <> unified_customer_id").select(
+        "user_id", F.col("seg_from").alias("run"), F.col("before").alias("old_unified_customer_id"),
+        F.col("unified_customer_id").alias("new_unified_customer_id"))
+    holds = (F.col("user_id") == F.col("old_user_id")) & (F.col(LO) <= F.col("run")) & (F.col("run") < F.col(HI))
+    reason = F.when(F.col("first_known") == F.col("run"), 0).when(F.col("rest_known") == F.col("run"), 1).otherwise(2)
+    # The deciding path is the greatest; among equals the one with the first reason.
+    deciding = F.max(F.struct(null_high("effective_from").alias("time"), "hops", "new_user_id", (-reason).alias("reason")))
+    numbered = runs.filter("state = 'success'").select(
+        "run_id", F.row_number().over(Window.orderBy("started_at", "run_id")).alias("run"))
+    return (changed.join(paths, holds).groupBy(*changed.columns).agg(deciding.alias("path"))
+            .join(F.broadcast(numbered), "run")
+            .select("run_id", "user_id", "old_unified_customer_id", "new_unified_customer_id",
+                    F.element_at(F.array(*map(F.lit, CHANGE_REASONS)), 1 - F.col("path.reason")).alias("reason")))
+
+
 def published_cutoffs(runs: DataFrame, as_of: str | _dt.datetime) -> list[_dt.datetime]:
     """Start times of the successful refreshes whose results were out by ``as_of``, in replay order.
 

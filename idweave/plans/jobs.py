@@ -66,6 +66,12 @@ def identity_history_by_value(spark: SparkSession, root: str) -> DataFrame:
     return I.identity_history_by_value(lay.history_segments, lay.run_cutoffs)
 
 
+def identity_merge_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Users whose unified ID changed at each refresh, and which kind of swap changed it."""
+    lay = Layers(spark, root)
+    return I.identity_merge_audit(lay.history_segments, lay.versioned_paths, lay.raw.runs)
+
+
 def identity_chain(spark: SparkSession, root: str) -> DataFrame:
     """Every simple swap path with its start, end, hops and last-hop time."""
     return Layers(spark, root).paths.select("old_user_id", "new_user_id", "effective_from", "hops")
@@ -196,6 +202,17 @@ def monthly_revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
     return M.monthly_revenue_by_segment(lay.orders_latest, lay.customer_value_metrics)
 
 
+def segment_migrations(spark: SparkSession, root: str) -> DataFrame:
+    """Customers moving between value segments from one month's end to the next."""
+    return M.segment_migrations(Layers(spark, root).orders_latest)
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Why each order day's published revenue differs from the amounts delivered."""
+    lay = Layers(spark, root)
+    return M.revenue_reconciliation(lay.raw.orders, lay.identity_current)
+
+
 def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 per unified customer."""
     return M.customer_rfm_scores(Layers(spark, root).customer_metrics)
@@ -481,6 +498,12 @@ def refresh_restart_after_failure(spark: SparkSession, root: str) -> DataFrame:
     return replay_with_failures(spark, root).table_counts()
 
 
+def refresh_test_history(spark: SparkSession, root: str, log_root: str | None = None) -> DataFrame:
+    """Data-test results of every successful refresh, and since which one a test has been failing."""
+    from idweave.plans.outcomes import replay_outcomes
+    return replay_outcomes(spark, root, log_root).results()
+
+
 def refresh_load_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Which refresh attempt brought each landed file load into the bronze tables."""
     from idweave.plans.loads import replay_loads

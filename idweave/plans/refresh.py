@@ -11,8 +11,8 @@ One refresh, for a scheduler run that started at ``started_at``:
 4. The identity history is advanced (never for a run that stopped earlier).
 5. Events are attributed to the latest and the point-in-time identity.
 6. Gold metrics are rebuilt from the enriched tables.
-7. Data tests and feed freshness run after gold; a failing test marks the
-   refresh failed in the audit log.
+7. Data tests and feed freshness run after gold; their results are stored in
+   a log, and a failing test marks the refresh failed there.
 
 Every table is written as a new version and published only when complete.
 
@@ -43,6 +43,7 @@ from idweave.operators import enrich as E
 from idweave.operators import feeds as FD
 from idweave.operators import identity as I
 from idweave.operators import quality as Q
+from idweave.plans.outcomes import OutcomeLog
 from idweave.plans.report import quality_report
 from idweave.session import ensure_checkpoint_dir
 from idweave.sources.store import TableStore
@@ -112,6 +113,7 @@ class RefreshPipeline:
         self.as_of = as_of
         self.default_from = default_from
         self.audit: list[dict] = []
+        self.outcomes = OutcomeLog(spark, f"{store_root.rstrip('/')}/refresh_outcomes")
 
     def _raw_until(self, df: DataFrame, cutoff) -> DataFrame:
         return df.filter(F.col("ingestion_timestamp") <= F.lit(cutoff).cast("timestamp_ntz"))
@@ -182,8 +184,9 @@ class RefreshPipeline:
                    (("raw_user_events", self.raw.events), ("raw_orders", self.raw.orders),
                     ("raw_identity_map", self.raw.identity_map))}
         self.store.write("source_freshness", FD.source_freshness(raw_cut, self.as_of))
-        failing = report.filter(F.col("failures") > 0).count() + sum(1 for v in edge_failures.values() if v)
-        status = "failed" if failing else "success"
+        failures = {r.test_name: r.failures for r in report.collect()}
+        status = self.outcomes.record(runs[-1].run_id, runs[-1].started_at, failures)
+        failing = sum(1 for n in failures.values() if n)
         self.audit.append({"run_id": runs[-1].run_id, "status": status, "failing_tests": failing})
         return status
 
