@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.functions.columns import DEFAULT_AS_OF
 from idweave.operators import activity as A
 from idweave.operators import approx as X
 from idweave.operators import cohorts as C
@@ -181,6 +182,25 @@ def active_user_restatements(spark: SparkSession, root: str) -> DataFrame:
 # --- customers ----------------------------------------------------------------------------
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the ten others most often bought by the same unified customers."""
+    from idweave.operators.recommend import product_recommendations as recommend
+    return recommend(Layers(spark, root).events_latest.filter("event_type = 'purchase'"))
+
+
+def customer_change_feed(spark: SparkSession, root: str, feed_root: str | None = None) -> DataFrame:
+    """Customers whose order value or segment each refresh changed, published refresh by refresh."""
+    from idweave.plans.change_feed import ChangeFeed, customer_changes
+    from idweave.plans.refresh import new_store_root, scheduled_runs
+    lay, feed = Layers(spark, root), ChangeFeed(spark, feed_root or f"{new_store_root(spark)}/customer_changes")
+    runs = scheduled_runs(lay.raw.runs)
+    if runs:
+        changes = customer_changes(lay.raw.orders, lay.history_segments, [r.started_at for r in runs])
+        run_ids = F.array(*[F.lit(r.run_id).cast("bigint") for r in runs])
+        feed.publish(changes.withColumn("run_id", F.element_at(run_ids, F.col("run"))).drop("run"), [r.run_id for r in runs])
+    return feed.read()
+
+
 def customer_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Orders, revenue, first/last order, lifetime and recency per unified customer."""
     return Layers(spark, root).customer_metrics
@@ -510,6 +530,19 @@ def refresh_load_ledger(spark: SparkSession, root: str) -> DataFrame:
     return replay_loads(spark, root).ledger()
 
 
+def bronze_merge_log(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each successful refresh inserted into the stored bronze events and orders, and rows it replaced."""
+    from idweave.plans.loads import replay_merges
+    return replay_merges(spark, root).merge_log()
+
+
+def purge_inactive_customers(spark: SparkSession, root: str, target_root: str | None = None, as_of: str = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Store the raw tables without customers inactive for ``days`` days; rows removed from each."""
+    from idweave.plans.purge import purge_inactive
+    from idweave.plans.refresh import new_store_root
+    return purge_inactive(spark, root, target_root or new_store_root(spark), as_of, days)
+
+
 #: Views of the reporting layer, over its tables.
 REPORTING_VIEWS = {
     "repeat_rate_by_segment": "SELECT value_segment AS segment, CAST(avg(is_repeat_customer) AS DOUBLE) AS repeat_rate"

@@ -14,7 +14,7 @@ visible after it; older ones are skipped by the scan.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -79,12 +79,17 @@ class BronzeLoader:
     """
 
     def __init__(self, spark: SparkSession, raw: RawTables, root: str, parts: int = 8,
-                 lookback: _dt.timedelta = _dt.timedelta(days=3)):
+                 lookback: _dt.timedelta = _dt.timedelta(days=3), tables: Sequence[str] = tuple(FEEDS)):
         self.store = PartStore(spark, root, parts)
-        self.raw = {"raw_user_events": raw.events, "raw_orders": raw.orders, "raw_identity_map": raw.identity_map}
+        every = {"raw_user_events": raw.events, "raw_orders": raw.orders, "raw_identity_map": raw.identity_map}
+        self.raw = {table: every[table] for table in tables}
         self.lookback = lookback
         self.look()
 
+    @property
+    def _feeds(self) -> dict[str, Feed]:
+        return {table: FEEDS[table] for table in self.raw}
+
     def _since(self) -> Column:
         """Whether a load is recent enough to be missing from the ledger."""
         last = self.store.note.get("started_at")
@@ -92,7 +97,7 @@ class BronzeLoader:
 
     def look(self) -> None:
         """List the loads that have landed, and the parts of the bronze tables that they touch."""
-        parts = {table: F.collect_set(F.when(_has_key(feed), self.store.place(*feed.key))) for table, feed in FEEDS.items()}
+        parts = {table: F.collect_set(F.when(_has_key(feed), self.store.place(*feed.key))) for table, feed in self._feeds.items()}
         self.landed = cut_lineage(loads_of({table: rows.filter(self._since()) for table, rows in self.raw.items()}, parts=parts))
 
     def apply(self, *runs: Run) -> dict[str, Merged]:
@@ -111,14 +116,14 @@ class BronzeLoader:
         if ledger is not None:
             found = found.join(ledger.filter(self._since()), ["table_name", *LOAD], "left_anti")
         # The loads of a day share a part of the ledger, so an attempt leaves the rest of it alone.
-        day, touched, oldest = F.to_date(time), {table: set() for table in (LEDGER, *FEEDS)}, None
+        day, touched, oldest = F.to_date(time), {table: set() for table in (LEDGER, *self.raw)}, None
         own = F.array(F.struct(F.lit(LEDGER).alias("table"), self.store.place(day).alias("part")))
         fed = F.transform("parts", lambda n: F.struct(F.col("table_name").alias("table"), n.alias("part")))
         for table, part, first in found.select(time, F.inline(F.concat(own, fed))).groupBy("table", "part").agg(F.min(time)).collect():
             touched[table].add(part)
             oldest = min(first, oldest or first)
-        if oldest is None and self.store.version:
-            return {feed.bronze: Merged() for feed in FEEDS.values()}
+        if oldest is None and last is not None and started <= _dt.datetime.fromisoformat(last):
+            return {feed.bronze: Merged() for feed in self._feeds.values()}
 
         late = last is not None and oldest is not None and oldest <= _dt.datetime.fromisoformat(last)
         if last is not None and not late:
@@ -134,13 +139,23 @@ class BronzeLoader:
             return self.store.merge(feed.bronze, feed.clean(new), feed.key, feed.latest, touched[table])
 
         # The tables don't depend on each other, so their jobs share the cluster.
-        with ThreadPoolExecutor(len(FEEDS) + 1) as pool:
+        with ThreadPoolExecutor(len(self.raw) + 1) as pool:
             entered = pool.submit(self.store.merge, LEDGER, found.drop("parts").withColumn("run_id", run_id), [day], lambda rows: rows, touched[LEDGER])
-            merged = {FEEDS[table].bronze: counts for table, counts in zip(FEEDS, pool.map(bring, FEEDS))}
+            merged = {FEEDS[table].bronze: counts for table, counts in zip(self.raw, pool.map(bring, self.raw))}
             entered.result()
-        self.store.commit(started_at=max(last or "", started.isoformat()), run_id=runs[-1].run_id)
+        self.store.commit(started_at=max(last or "", started.isoformat()), run_id=runs[-1].run_id,
+                          merged={table: counts.__dict__ for table, counts in merged.items()})
         return merged
 
+    def merge_log(self) -> DataFrame:
+        """``(run_id, table_name, inserted_rows, replaced_rows)`` of every attempt applied, those that found nothing included.
+
+        The counts are published by the same commit as the rows.  A backlog stands under its last attempt.
+        """
+        notes = self.store.notes("run_id bigint, merged map<string, struct<inserted: bigint, replaced: bigint>>")
+        return notes.select("run_id", F.explode("merged").alias("table_name", "rows")).groupBy("run_id", "table_name").agg(
+            F.sum("rows.inserted").alias("inserted_rows"), F.sum("rows.replaced").alias("replaced_rows"))
+
     def ledger(self) -> DataFrame:
         """Every load with the attempt that applied it; ``run_id`` is null for loads still to come."""
         loads, stored = loads_of(self.raw), self.store.read(LEDGER)
@@ -161,3 +176,12 @@ def replay_loads(spark: SparkSession, raw_root: str, store_root: str | None = No
     for i in range(0, len(attempts), together):
         loader.apply(*attempts[i:i + together])
     return loader
+
+
+def replay_merges(spark: SparkSession, raw_root: str, store_root: str | None = None) -> BronzeLoader:
+    """Merge new events and orders at each successful refresh, one after the other."""
+    raw = RawTables(spark, raw_root)
+    loader = BronzeLoader(spark, raw, store_root or new_store_root(spark), parts_for(spark, raw_root), tables=("raw_user_events", "raw_orders"))
+    for run in scheduled_runs(raw.runs):
+        loader.apply(run)
+    return loader

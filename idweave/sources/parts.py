@@ -96,6 +96,14 @@ class PartStore:
             self._fs.delete(self._path(folder), True)
         self._superseded = sorted((before - now) & self._own)
 
+    def notes(self, columns: str) -> DataFrame:
+        """What every commit said about itself, oldest first by ``version``; ``columns`` declares the values to read."""
+        if not self.version:
+            return self.spark.createDataFrame([], f"version bigint, {columns}")
+        found = self.spark.read.schema(f"note struct<{columns}>").json(f"{self.root}/manifests")
+        version = F.regexp_extract(F.col("_metadata.file_name"), r"^(\d+)", 1).cast("bigint")
+        return found.select(version.alias("version"), "note.*")
+
     # --- tables -------------------------------------------------------------------------
 
     def files(self, name: str) -> dict[int, str]:
@@ -143,7 +151,7 @@ class PartStore:
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
         reduce(both).withColumn(_PART, self.place(*key)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
         # Counted from what was written, so tasks that ran twice count once.
-        counts = self.spark.read.parquet(folder).groupBy(_PART).agg(F.count("*").alias("rows"), F.count_if(F.col(_NEW)).alias("new")).collect()
+        counts = self.spark.read.schema(f"{_NEW} boolean, {_PART} int").parquet(folder).groupBy(_PART).agg(F.count("*").alias("rows"), F.count_if(F.col(_NEW)).alias("new")).collect()
         written = {str(r[_PART]): {"folder": f"{folder}/{_PART}={r[_PART]}", "rows": r["rows"]} for r in counts}
         self._own |= {p["folder"] for p in written.values()}
         self._staged[name] = _Table(table.schema, {n: p for n, p in table.parts.items() if n not in numbers} | written)
