@@ -33,7 +33,6 @@ LEDGER = "load_ledger"
 #: What names a load within its raw table.
 LOAD = ["source_file", "ingestion_timestamp"]
 
-
 @dataclass(frozen=True)
 class Feed:
     """How the rows of a raw table reach their bronze table."""
@@ -51,6 +50,11 @@ FEEDS = {
 }
 
 
+def _load_day() -> Column:
+    """The loads of a day share a part of the ledger, so an attempt leaves the rest of it alone."""
+    return F.to_date("ingestion_timestamp")
+
+
 def _has_key(feed: Feed) -> Column:
     return reduce(Column.__and__, [F.col(k).isNotNull() for k in feed.key])
 
@@ -115,11 +119,8 @@ class BronzeLoader:
         found = self.landed.filter(landed)
         if ledger is not None:
             found = found.join(ledger.filter(self._since()), ["table_name", *LOAD], "left_anti")
-        # The loads of a day share a part of the ledger, so an attempt leaves the rest of it alone.
-        day, touched, oldest = F.to_date(time), {table: set() for table in (LEDGER, *self.raw)}, None
-        own = F.array(F.struct(F.lit(LEDGER).alias("table"), self.store.place(day).alias("part")))
-        fed = F.transform("parts", lambda n: F.struct(F.col("table_name").alias("table"), n.alias("part")))
-        for table, part, first in found.select(time, F.inline(F.concat(own, fed))).groupBy("table", "part").agg(F.min(time)).collect():
+        touched, oldest = {table: set() for table in (LEDGER, *self.raw)}, None
+        for table, part, first in self._touches(found, time).groupBy("table", "part").agg(F.min(time)).collect():
             touched[table].add(part)
             oldest = min(first, oldest or first)
         if oldest is None and last is not None and started <= _dt.datetime.fromisoformat(last):
@@ -131,6 +132,37 @@ class BronzeLoader:
             landed = (time > ts_lit(_dt.datetime.fromisoformat(last))) & (time <= ts_lit(started))
             found = self.landed.filter(landed)
 
+        return self._merge(runs[-1], found.withColumn("run_id", run_id), landed, touched, late)
+
+    def apply_each(self, runs: Sequence[Run]) -> None:
+        """Apply a backlog attempt by attempt, publishing the tables after each.
+
+        The parts that each attempt touches are found for all of them at once.
+        """
+        last = self.store.note.get("started_at")
+        waiting = [r for r in runs if last is None or r.started_at > _dt.datetime.fromisoformat(last)]
+        if not waiting:
+            return
+        self.apply(waiting[0])  # also takes loads that earlier attempts missed
+        time, starts = F.col("ingestion_timestamp"), [r.started_at for r in waiting]
+        number = F.size(F.filter(F.array(*map(ts_lit, starts)), lambda t: t < time))
+        touched = [{table: set() for table in (LEDGER, *self.raw)} for _ in waiting]
+        for run, table, part in self._touches(self.landed.filter((time > ts_lit(starts[0])) & (time <= ts_lit(starts[-1]))), number.alias("run")).select(
+                "run", "table", "part").distinct().collect():
+            touched[run][table].add(part)
+        for n in range(1, len(waiting)):
+            landed = (time > ts_lit(starts[n - 1])) & (time <= ts_lit(starts[n]))
+            found = self.landed.filter(landed).withColumn("run_id", F.lit(waiting[n].run_id).cast("long"))
+            self._merge(waiting[n], found, landed, touched[n])
+
+    def _touches(self, loads: DataFrame, *columns: Column) -> DataFrame:
+        """``(table, part)`` of each stored part that some loads fall into, with more ``columns`` of the load."""
+        own = F.array(F.struct(F.lit(LEDGER).alias("table"), self.store.place(_load_day()).alias("part")))
+        fed = F.transform("parts", lambda n: F.struct(F.col("table_name").alias("table"), n.alias("part")))
+        return loads.select(*columns, F.inline(F.concat(own, fed)))
+
+    def _merge(self, run: Run, found: DataFrame, landed: Column, touched: dict[str, set[int]], late: bool = False) -> dict[str, Merged]:
+        """Merge and publish the loads ``found``, whose rows are those ``landed``; if ``late``, only some of these."""
         def bring(table: str) -> Merged:
             feed = FEEDS[table]
             new = self.raw[table].filter(landed & _has_key(feed))
@@ -140,10 +172,10 @@ class BronzeLoader:
 
         # The tables don't depend on each other, so their jobs share the cluster.
         with ThreadPoolExecutor(len(self.raw) + 1) as pool:
-            entered = pool.submit(self.store.merge, LEDGER, found.drop("parts").withColumn("run_id", run_id), [day], lambda rows: rows, touched[LEDGER])
+            entered = pool.submit(self.store.merge, LEDGER, found.drop("parts"), [_load_day()], lambda rows: rows, touched[LEDGER])
             merged = {FEEDS[table].bronze: counts for table, counts in zip(self.raw, pool.map(bring, self.raw))}
             entered.result()
-        self.store.commit(started_at=max(last or "", started.isoformat()), run_id=runs[-1].run_id,
+        self.store.commit(started_at=max(self.store.note.get("started_at", ""), run.started_at.isoformat()), run_id=run.run_id,
                           merged={table: counts.__dict__ for table, counts in merged.items()})
         return merged
 
@@ -182,6 +214,5 @@ def replay_merges(spark: SparkSession, raw_root: str, store_root: str | None = N
     """Merge new events and orders at each successful refresh, one after the other."""
     raw = RawTables(spark, raw_root)
     loader = BronzeLoader(spark, raw, store_root or new_store_root(spark), parts_for(spark, raw_root), tables=("raw_user_events", "raw_orders"))
-    for run in scheduled_runs(raw.runs):
-        loader.apply(run)
+    loader.apply_each(scheduled_runs(raw.runs))
     return loader

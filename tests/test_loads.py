@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from idweave.operators import bronze as B
-from idweave.plans.loads import FEEDS, LEDGER, BronzeLoader, replay_loads
-from idweave.plans.refresh import Run
+from idweave.plans import jobs
+from idweave.plans.loads import FEEDS, LEDGER, BronzeLoader, replay_loads, replay_merges
+from idweave.plans.reference_sql import reference_sql
+from idweave.plans.refresh import Run, scheduled_runs
 from idweave.sources.parts import Merged, PartStore
 from idweave.sources.tables import RAW_ORDERS, RawTables
-from tests.compare import rows_of_spark
+from tests.compare import diff, duck, rows_of_spark
 
 
 def t(day, hour=0):
@@ -111,3 +113,31 @@ def test_bronze_tables_equal_a_full_build(spark, data_dir):
     for table, feed in FEEDS.items():
         full = feed.latest(feed.clean(loader.raw[table].filter(F.col("ingestion_timestamp") <= F.lit(last))).dropna(subset=list(feed.key)))
         assert rows(loader.store.read(feed.bronze)) == rows(full)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_merge_log_over_some_of_the_refreshes(spark, data_dir, tmp_path, dataset):
+    given, root = data_dir / dataset, tmp_path / "raw"
+    root.mkdir()
+    for name in ("raw_user_events", "raw_orders", "raw_identity_map", "customer_base"):
+        (root / f"{name}.parquet").symlink_to(given / f"{name}.parquet")
+    RawTables(spark, str(given)).runs.filter("run_id % 20 = 3").write.parquet(str(root / "refresh_runs.parquet"))
+    con = duck(str(given))
+    con.execute(f"CREATE OR REPLACE VIEW refresh_runs AS SELECT * FROM read_parquet('{root}/refresh_runs.parquet/*.parquet')")
+    loader = replay_merges(spark, str(root))
+    assert diff(loader.merge_log(), con, reference_sql()["bronze_merge_log"]) is None
+    version, runs = loader.store.version, scheduled_runs(RawTables(spark, str(root)).runs)
+    assert version == len(runs) > 3
+    loader.apply_each(runs)
+    assert loader.store.version == version
+    # The tables hold what a full build of the rows merged so far gives.
+    for table, job in (("raw_user_events", B.bronze_user_events), ("raw_orders", B.bronze_orders)):
+        seen = loader.raw[table].filter(F.col("ingestion_timestamp") <= F.lit(runs[-1].started_at))
+        assert rows(loader.store.read(FEEDS[table].bronze).select(*job(seen).columns)) == rows(job(seen))
+
+
+def test_a_refresh_without_new_rows_is_logged(spark, write_raw):
+    more = [(4, dt.date(2024, 1, 6), 1, t(6), t(6, 1), "success")]
+    root = write_raw(raw_orders=ORDERS, refresh_runs=RUNS + more)
+    assert rows(jobs.bronze_merge_log(spark, root)) == sorted(
+        [(run, "bronze_user_events", 0, 0) for run in (1, 3, 4)] + [(1, "bronze_orders", 1, 0), (3, "bronze_orders", 1, 1), (4, "bronze_orders", 0, 0)], key=repr)

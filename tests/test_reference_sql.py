@@ -7,6 +7,8 @@ from idweave.plans.reference_sql import reference_sql
 from tests.compare import diff, duck
 
 SQL = reference_sql()
+# Publishes its tables once for each refresh; tests/test_loads.py compares it over fewer of them.
+SQL.pop("bronze_merge_log")
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
