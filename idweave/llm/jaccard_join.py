@@ -1,13 +1,13 @@
 """Similarity join on word n-grams: which texts share enough of their shingles, and which groups they form.
 
 An exact T-occurrence search in the manner of DivideSkip.  The space of shingle hashes is cut
-into so many ranges that two linked sets hold the same shingles in at least ``OVERLAP`` of
-them.  The hash of a range's shingles is a *run*, and each run has an inverted list of the
-texts that hold it.  A text that is found in fewer than ``OVERLAP`` lists with others links with
-nothing.  Of the others' lists, the longest ``OVERLAP - 1`` never make candidates: texts that
-reach the overlap also meet in a shorter one.  So a line or passage that many texts share
-makes long lists but hardly any pairs.  Shuffles sort and merge the short lists; candidates
-are then probed by binary search in their whole sets.
+into so many ranges that two linked sets hold the same shingles in a certain number of them,
+their *overlap*, which grows with their size.  The hash of a range's shingles is a *run*, and
+each run has an inverted list of the texts that hold it.  A text that is found in fewer lists
+with others than that links with nothing.  Of the others' lists, the longest never make
+candidates, one less than the overlap: texts that reach it also meet in a shorter one.  So
+lines or passages that many texts share make long lists but hardly any pairs.  Shuffles sort
+and merge the short lists; candidates are then probed by binary search in their whole sets.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from idweave.llm.arrow_text import limit_batches, map_text, text_bytes
 from idweave.llm.word_hashes import BETWEEN_SPACES, HASHED_BYTES, Words, mixed
 from idweave.session import cut_lineage, scratch_tables
 
-#: Runs that linked sets have in common at least.
-OVERLAP = 4
+
+def overlap(differences: int) -> int:
+    """Runs that two linked sets with at most so many differences have in common at least: 4 to 66, always even."""
+    return 4 + 2 * min(differences // 40, 31)
 
 
 def shingle_sets(block: pa.RecordBatch, words: int) -> list[np.ndarray]:
@@ -60,13 +62,18 @@ def size_classes(percent: int) -> Iterator[tuple[int, int]]:
         least = largest + 1
 
 
+#: The overlap that a run's family asks for, in SQL.
+RUN_OVERLAP = "4 + 2 * ((run & 255) >> 3)"
+
+
 def run_hashes(shingles: np.ndarray, percent: int, classes: list[tuple[int, int]]) -> np.ndarray:
-    """Hashes of runs of shingles such that linked sets have at least ``OVERLAP`` of one family in common.
+    """Hashes of runs of shingles such that linked sets have at least their overlap of one family in common.
 
     Hash space is cut into more ranges than a linked pair has differences, so some ranges
     hold the same shingles in both sets.  Ranges without shingles say nothing; spare
     ranges make up for a few of them, and a set with more adds the runs of another cut.
-    The last three bits of a run name its family: the class of sizes and the cut.
+    The last three bits of a run name its family: the class of sizes and the cut.  The five
+    before them hold the family's overlap, see :data:`RUN_OVERLAP`.
     """
     own = next(i for i, (largest, _) in enumerate(classes) if largest >= len(shingles))
     found = []
@@ -74,8 +81,8 @@ def run_hashes(shingles: np.ndarray, percent: int, classes: list[tuple[int, int]
         differences = classes[number][1]
         if not differences:
             continue  # only equal sets link, and these are one node already
-        spare = 1 + differences // 30
-        ranges = differences + OVERLAP + spare
+        spare = 1 + differences // 12
+        ranges = differences + overlap(differences) + spare
         for cut in range(4):
             ordered = np.sort(mixed(shingles + np.uint64(cut))) if cut else shingles
             place = ((ordered >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
@@ -86,7 +93,7 @@ def run_hashes(shingles: np.ndarray, percent: int, classes: list[tuple[int, int]
                 empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), kept)
                 runs, kept = np.concatenate([runs, np.zeros(len(empty), np.uint64)]), np.concatenate([kept, empty])
             hashes = mixed(runs + mixed(kept + np.uint64((4 * number + cut) << 32)))
-            found.append(hashes & ~np.uint64(7) | np.uint64(4 * (number % 2) + cut))
+            found.append(hashes & ~np.uint64(255) | np.uint64(4 * (overlap(differences) - 4) + 4 * (number % 2) + cut))
             if enough:
                 break
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
@@ -113,9 +120,9 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     text still links others.
 
     Equal sets are one node from the start, so copies never meet each other.  Near copies
-    are linked in two rounds: each short list is first compared with one of its members,
-    which joins nearly all of each group; then the pairs still in different groups are
-    compared, so no link between groups is missed and copies don't multiply.
+    are linked in two rounds: each text is first compared with the one that leads most of
+    its short lists, which joins nearly all of each group; then the pairs still in different
+    groups are compared, so no link between groups is missed and copies don't multiply.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
 
@@ -144,13 +151,13 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     with scratch_tables(docs.sparkSession) as store:
         rows = store(map_text(docs, ["id"], "text", "n_shingles long, set_key binary, runs array<long>, odd array<long>", make, HASHED_BYTES))
         lists = store(_short_lists(rows, store))
-        first = _links(docs, words, percent, _candidates(lists, percent, "place_a = 1"), store)
+        first = _links(docs, words, percent, _leaders(_candidates(lists, percent, "place_a = 1")), store)
         groups = cut_lineage(connected_components(first))
         named = groups.select(_node("node").alias("node"), _node("component").alias("component"))
         rest = (lists.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
                 .selectExpr("*", "min(component) OVER (PARTITION BY run) AS lowest", "max(component) OVER (PARTITION BY run) AS highest")
                 .filter("lowest != highest").drop("lowest", "highest"))
-        others = _links(docs, words, percent, _candidates(store(rest), percent, "place_a > 1 AND component != component_a"), store)
+        others = _links(docs, words, percent, _candidates(store(rest), percent, "component != component_a").dropDuplicates(["a", "b"]), store)
         if not others.isEmpty():
             groups = cut_lineage(connected_components(first.union(others)))
         result = rows.select("id", "n_shingles", "set_key").join(groups, F.col("set_key") == F.col("node"), "left").withColumn(
@@ -170,8 +177,8 @@ def _short_lists(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Da
     held = rows.filter("runs IS NOT NULL").withColumn("node", _node("set_key"))
     listed = (held.select(F.explode("runs").alias("run"), "node").repartition("run").dropDuplicates(["run", "node"])
               .selectExpr("*", "count(*) OVER (PARTITION BY run) AS length").filter("length > 1"))
-    short = store(listed.selectExpr("*", "row_number() OVER (PARTITION BY node, run & 7 ORDER BY length DESC, run) AS longest")
-                  .filter(f"longest >= {OVERLAP}"))
+    short = store(listed.selectExpr("*", "row_number() OVER (PARTITION BY node, run & 255 ORDER BY length DESC, run) AS longest")
+                  .filter(f"longest >= {RUN_OVERLAP}"))
     about = held.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("odd").alias("odd"), F.min("id").alias("any_id"))
     # The text that others were copied from shares most with them, so it comes first in each list.
     common = short.groupBy("node").agg(F.sum("length").alias("common")).join(about, "node")
@@ -181,13 +188,18 @@ def _short_lists(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Da
 
 def _candidates(lists: DataFrame, percent: int, which: str) -> DataFrame:
     """Pairs of one list whose sizes and parities allow a link, the first of them chosen by ``which``."""
-    first = lists.select("run", *[F.col(c).alias(f"{c}_a") for c in lists.columns if c != "run"]).filter(which.split(" AND ")[0])
+    first = lists.select("run", *[F.col(c).alias(f"{c}_a") for c in lists.columns if c != "run"])
     differ = " + ".join(f"bit_count(odd[{i}] ^ odd_a[{i}])" for i in range(4))
     return (lists.join(first, "run").filter("place > place_a").filter(which)
             .filter(f"100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
             .filter(f"{100 + percent} * ({differ}) <= {100 - percent} * (n + n_a)")
-            .select(F.col("node_a").alias("a"), F.col("node").alias("b"), F.col("any_id_a").alias("id_a"), F.col("any_id").alias("id_b"))
-            .dropDuplicates(["a", "b"]))
+            .select(F.col("node_a").alias("a"), F.col("node").alias("b"), F.col("any_id_a").alias("id_a"), F.col("any_id").alias("id_b")))
+
+
+def _leaders(pairs: DataFrame) -> DataFrame:
+    """Of each text's pairs, the one found in most lists."""
+    shared = pairs.groupBy("a", "b").agg(F.count("*").alias("lists"), F.first("id_a").alias("id_a"), F.first("id_b").alias("id_b"))
+    return shared.groupBy("b").agg(F.max_by(F.struct("a", "id_a", "id_b"), F.struct("lists", "a")).alias("best")).select("best.a", "b", "best.id_a", "best.id_b")
 
 
 def _links(docs: DataFrame, words: int, percent: int, pairs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -47,6 +47,21 @@ def test_jaccard_groups_equal_brute_force(docs, size, percent):
     assert jaccard_join.jaccard_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_share_runs_and_runs_stay_few(percent):
+    random, held, listed = np.random.default_rng(6), 0, 0
+    classes = [c for c, _ in zip(jaccard_join.size_classes(percent), range(60))]
+    for size in (30, 100, 300, 1000, 3000) * 8:
+        own = random.integers(0, 2**64, size, np.uint64)
+        other = np.sort(own[size * (100 - percent) // 100:])
+        runs = [jaccard_join.run_hashes(s, percent, classes) for s in (np.sort(own), other)]
+        common = np.intersect1d(*runs)
+        families, counts = np.unique(common & np.uint64(255), return_counts=True)
+        assert (counts >= 4 + 2 * (families >> np.uint64(3))).any()
+        held, listed = held + size, listed + len(runs[0])
+    assert listed < 0.65 * held
+
+
 def test_pipeline_drops_a_copy_with_scattered_changes(spark):
     base = words(4, 200)
     changed = [f"new{i}" if i in (40, 80, 120, 160) else w for i, w in enumerate(base)]
