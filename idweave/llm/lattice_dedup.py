@@ -4,12 +4,16 @@ Unit vectors are projected to eight random dimensions and rounded to the nearest
 of the E8 lattice, whose cells are rounder than cubes: close vectors share a cell more
 often, and distant ones less.  Several projections make several tables; each vector is
 stored in its own cell of each and also looked up in the nearest neighbouring cells.
-Every candidate pair is verified by its cosine in double precision.
+Vectors of one cell whose signs along random directions nearly agree are candidates.
+
+A group of near copies has far more pairs than vectors, so pairs are never rows.  Candidates
+are joined into clusters, each vector is sent to its cluster once, and all pairs there are
+verified by their cosine in double precision.  Large clusters are compared in blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import product
 
 import numpy as np
@@ -17,7 +21,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from idweave.functions.graph import connected_components
 from idweave.llm.word_hashes import mixed
@@ -28,6 +31,11 @@ STEPS = np.array(
     [[a if k == i else b if k == j else 0 for k in range(8)] for i in range(8) for j in range(i) for a, b in product((1, -1), repeat=2)]
     + [s for s in product((0.5, -0.5), repeat=8) if sum(s) % 2 == 0])
 
+#: Sign bits, of 64, that may differ between candidates.  Vectors with a cosine of 0.98 differ in 4 on average.
+DIFFERENT_SIGNS = 18
+#: Vectors of a cluster that are compared at once.
+BLOCK = 1024
+
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
     """The E8 lattice point nearest to each row: integers with an even sum, or those shifted by one half."""
@@ -61,6 +69,64 @@ def lattice_cells(vectors: np.ndarray, tables: int, probes: int, scale: float, s
     return out
 
 
+def sign_bits(vectors: np.ndarray, seed: int = 11) -> np.ndarray:
+    """On which side of 64 random planes each vector lies, as one integer."""
+    planes = np.random.default_rng(seed).normal(size=(vectors.shape[1], 64))
+    return np.packbits(vectors @ planes > 0, axis=1).view(np.uint64)[:, 0]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut sorted rows anew, so that rows with equal integer ``keys`` come together; also where each group starts."""
+    def starts(batch: pa.RecordBatch) -> np.ndarray:
+        return np.flatnonzero(np.any([np.diff(batch.column(k).to_numpy(), prepend=batch.column(k)[0].as_py() - 1) != 0 for k in keys], axis=0))
+
+    def joined(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
+        batch = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        return batch, starts(batch)
+
+    held = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = int(starts(batch)[-1])
+        if last:
+            yield joined([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield joined(held)
+
+
+def first_linked(count: int, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The first of ``count`` members that links lead to from each; ``near`` tells which of some link with which others."""
+    first, left = np.arange(count), np.arange(count)
+    while len(left):
+        start, front, left = left[0], left[:1], left[1:]
+        while len(front) and len(left):
+            hit = near(front[:256], left).any(0)
+            first[left[hit]] = start
+            front, left = np.concatenate([front[256:], left[hit]]), left[~hit]
+    return first
+
+
+def alike(signs: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows that are candidates with others of their group, and the first row of each one's cluster."""
+    ends = np.append(starts[1:], len(signs))
+    room = np.repeat(ends, ends - starts) - np.arange(len(signs))
+    found = np.repeat(ends - starts > BLOCK, ends - starts)
+    rows = np.flatnonzero(~found)
+    for step in range(1, BLOCK):
+        rows = rows[room[rows] > step]
+        if not len(rows):
+            break
+        hit = rows[np.bitwise_count(signs[rows] ^ signs[rows + step]) <= DIFFERENT_SIGNS]
+        found[hit] = found[hit + step] = True
+    rows = np.flatnonzero(found)
+    for own in np.split(rows, np.flatnonzero(np.diff(np.searchsorted(starts, rows, side="right"))) + 1):
+        bits = signs[own]
+        yield own, own[first_linked(len(own), lambda a, b: np.bitwise_count(bits[a][:, None] ^ bits[b]) <= DIFFERENT_SIGNS)]
+
+
 def duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector: str = "embedding", label: str = "label",
                       least: float = 0.98, tables: int = 10, probes: int = 6, scale: float = 2.2) -> DataFrame:
     """``(id, n_links, component_id)`` for every row.
@@ -71,7 +137,8 @@ def duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector: str = "embe
     zero or not finite link with nothing; vectors of different lengths don't link.
     Equal vectors are one node with a count, so copies never meet each other.
     """
-    rows = df.select(F.col(id_col).alias("id"), F.col(vector).cast("array<double>").alias("v"), F.col(label).alias("label"))
+    numbers = F.col(vector) if dict(df.dtypes)[vector] == "array<float>" else F.col(vector).cast("array<double>")
+    rows = df.select(F.col(id_col).alias("id"), numbers.alias("v"), F.col(label).alias("label"))
     fit = (F.col("label").isNotNull() & F.exists("v", lambda x: x != 0)
            & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     rows = cut_lineage(rows.withColumn("v", F.when(fit, F.col("v"))))
@@ -84,34 +151,46 @@ def duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector: str = "embe
             sizes = pc.list_value_length(batch.column("v")).to_numpy()
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
-                found = lattice_cells(part.column("v").flatten().to_numpy().reshape(-1, size), tables, probes, scale)
-                count = tables * (1 + probes)
-                which = pa.array(np.repeat(np.arange(len(part)), count))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("label").take(which), part.column("node").take(which), pa.array(found.reshape(-1).view(np.int64)),
-                     pa.array(np.tile(np.arange(1 + probes) == 0, len(part) * tables))], ["label", "node", "cell", "own"])
-
-    kinds = StructType([nodes.schema["label"], nodes.schema["node"], StructField("cell", LongType())]).add("own", "boolean")
-    placed = cut_lineage(nodes.select("label", "node", "v").mapInArrow(cells, kinds))
-    pairs = (placed.filter("own").select("label", "cell", F.col("node").alias("a"))
-             .join(placed.select("label", "cell", F.col("node").alias("b")), ["label", "cell"]).filter("a != b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+                vectors = part.column("v").flatten().to_numpy().reshape(-1, size).astype(float)
+                found = lattice_cells(vectors, tables, probes, scale).reshape(len(part), -1)
+                found = mixed(found ^ part.column("kind").to_numpy().view(np.uint64)[:, None]).view(np.int64)
+                each = found.shape[1]
+                yield pa.RecordBatch.from_arrays([pa.array(found.reshape(-1)), pa.array(np.repeat(part.column("node").to_numpy(), each)),
+                                                  pa.array(np.repeat(sign_bits(vectors).view(np.int64), each))], ["cell", "node", "signs"])
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, starts in whole_groups(batches, ["cell"]):
+            node = batch.column("node").to_numpy()
+            for own, first in alike(batch.column("signs").to_numpy().view(np.uint64), starts):
+                yield pa.RecordBatch.from_arrays([pa.array(node[first]), pa.array(node[own])], ["a", "b"])
+
+    placed = nodes.select(F.xxhash64("label", F.size("v")).alias("kind"), "node", "v").mapInArrow(cells, "cell long, node long, signs long")
+    clusters = cut_lineage(connected_components(
+        placed.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(candidates, "a long, b long").filter("a != b")))
+    parts = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    # A vector meets every part of its cluster, its own included, in one block each.
+    blocks = (nodes.join(clusters, "node").join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "copies", "v"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.list_value_length(batch.column("x")).to_numpy()
-            for size in np.unique(sizes):
-                part = batch.filter(pa.array(sizes == size))
-                x, y = (part.column(c).flatten().to_numpy().reshape(-1, size) for c in "xy")
-                cosine = np.einsum("ij,ij->i", x, y) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
-                yield part.select(["a", "b", "n_a", "n_b"]).filter(pa.array(cosine >= least))
-
-    side = {s: nodes.select(F.col("node").alias(s), F.col("copies").alias(f"n_{s}"), F.col("v").alias(v)) for s, v in ("ax", "by")}
-    both = (pairs.join(side["a"], "a").join(side["b"], "b").filter("size(x) = size(y)").select("a", "b", "n_a", "n_b", "x", "y")
-            .repartition("a", "b"))
-    links = cut_lineage(both.mapInArrow(verify, "a long, b long, n_a long, n_b long"))
-    partners = links.selectExpr("a AS node", "n_b AS n").union(links.selectExpr("b", "n_a")).groupBy("node").agg(F.sum("n").alias("others"))
-    groups = cut_lineage(connected_components(links))
+        for batch, starts in whole_groups(batches, ["component", "low", "high"]):
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                block = batch.slice(start, end - start)
+                node, part, copies = (block.column(c).to_numpy() for c in ("node", "part", "copies"))
+                x = block.column("v").flatten().to_numpy().reshape(len(block), -1).astype(float)
+                length = np.linalg.norm(x, axis=1)
+                linked = x @ x.T >= least * length[:, None] * length
+                if block.column("low")[0] != block.column("high")[0]:
+                    linked &= part[:, None] != part
+                np.fill_diagonal(linked, False)
+                first = first_linked(len(block), lambda a, b: linked[np.ix_(a, b)])
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(node[first]), pa.array(linked @ copies)], ["node", "first", "others"])
+
+    links = cut_lineage(blocks.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "node")
+                        .mapInArrow(verify, "node long, first long, others long").filter("others > 0"))
+    partners = links.groupBy("node").agg(F.sum("others").alias("others"))
+    groups = cut_lineage(connected_components(links, "node", "first"))
     smallest = groups.join(nodes.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("smallest"))
     known = nodes.join(partners, "node", "left").join(groups.join(smallest, "component"), "node", "left").select(
         "label", "v", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("smallest", "first").alias("component_id"))

@@ -230,3 +230,23 @@ def test_toxicity_of_held_out_texts(spark):
     assert all((r.score >= 0.7) == bool(r.toxic) for r in got)
     empty = spark.createDataFrame([(None,), ("",), ("You idiot",)], "text string")
     assert [r.score >= 0.7 for r in toxicity.score_toxicity(empty, model, ["text"]).collect()] == [False, False, True]
+
+
+def test_large_clusters_of_vectors_are_compared_in_blocks(spark):
+    random = np.random.default_rng(8)
+    near = random.normal(size=16) + random.normal(size=(1_300, 16)) * 0.09
+    far = random.normal(size=(200, 16))
+    vectors = np.concatenate([near, far]).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: r.n_links for r in lattice_dedup.duplicate_vectors(rows).collect()}
+    assert links.max() > 100 and len(found) == 1_500
+    assert all(found[i] <= n for i, n in enumerate(links)) and sum(found.values()) >= 0.99 * links.sum()
+
+
+def test_a_cluster_makes_one_row_per_vector():
+    signs = np.array([7] * 600 + [2**40 - 1] + [7, 6], np.uint64)
+    found = list(lattice_dedup.alike(signs, np.array([0, 601])))
+    assert [len(own) for own, _ in found] == [600, 2]
+    assert [set(first.tolist()) for _, first in found] == [{0}, {601}]
