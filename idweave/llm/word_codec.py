@@ -51,7 +51,7 @@ class MergeTable:
 
     def encode(self, words: list[str]) -> list[bytes]:
         """Ids of each word (in the model's own letters, none empty) as little-endian 32-bit integers."""
-        ends = np.cumsum([len(w) for w in words])
+        ends = np.cumsum([len(w) for w in words], dtype=np.int64)
         letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         symbols = self.inner[letters]
         symbols[ends - 1] = self.final[letters[ends - 1]]
@@ -113,13 +113,10 @@ class WordCodec:
 
     def split(self, normal: str) -> list[tuple[str, tuple[int, int]]]:
         """Words of a text in normal form, in the model's letters, and where they lie in it."""
-        return [(w, place) for w, place in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal) if w]
+        return [found for found in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal) if found[0]]
 
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces not seen before, all their new words together."""
-        if len(self.pieces) + len(self.words) > self.LIMIT:
-            self.pieces.clear()
-            self.words.clear()
         # Pieces go through the tokenizer's rules as one text; those that hold white space go alone.
         alone = [p for p in pieces if _SPACE.search(p)]
         together = list(pieces.difference(alone, [""]))
@@ -129,11 +126,12 @@ class WordCodec:
         if len(ends) != max(1, len(together)):
             raise ValueError("the tokenizer makes white space of other characters")
         found = self.split(normal)
-        bounds = np.searchsorted([start for _, (start, _) in found], ends)
+        bounds = np.searchsorted(np.array([place[0] for _, place in found], np.int64), ends).tolist()
         words = [w for w, _ in found]
-        held += [(p, words[a:b]) for p, a, b in zip(together, [0, *bounds.tolist()], bounds.tolist())]
-        new = list({w for _, own in held for w in own} - self.words.keys())
+        new = list({w for w in words if w not in self.words} | {w for _, own in held for w in own if w not in self.words})
         self.words.update(zip(new, self.merges.encode(new)))
+        ids = [self.words[w] for w in words]
+        self.pieces.update(zip(together, [ids[a] if b - a == 1 else b"".join(ids[a:b]) for a, b in zip([0, *bounds], bounds)]))
         self.pieces.update((p, b"".join([self.words[w] for w in own])) for p, own in held)
         self.pieces[""] = b""
 
@@ -146,12 +144,14 @@ class WordCodec:
                 parts += [text[start:token.start()].replace("\n", " ").split(" "), self.added[token[0]]]
                 start = token.end()
             split.append([*parts, (text or "")[start:].replace("\n", " ").split(" ")])
-        wanted = {p for parts in split for part in parts if isinstance(part, list) for p in part}
-        if not wanted <= self.pieces.keys():
-            known = {p: self.pieces[p] for p in wanted if p in self.pieces}
-            self.learn(wanted - known.keys())
-            self.pieces |= known
-        return [b"".join([part if isinstance(part, bytes) else b"".join([self.pieces[p] for p in part]) for part in parts]) for parts in split]
+        if len(self.pieces) + len(self.words) > self.LIMIT:
+            self.pieces.clear()
+            self.words.clear()
+        pieces = self.pieces
+        new = {p for parts in split for part in parts if isinstance(part, list) for p in part if p not in pieces}
+        if new:
+            self.learn(new)
+        return [b"".join([part if isinstance(part, bytes) else b"".join([pieces[p] for p in part]) for part in parts]) for parts in split]
 
     def decode(self, ids: bytes) -> str:
         """The library's text for all the ids, added tokens included."""

@@ -126,3 +126,17 @@ def test_manifest_of_one_row_and_of_none(spark):
     row = merkle_manifest(one, ["id", "text"], "lang", "id").first()
     assert row.leaf == row.subroot == row.root == row.folded_root and row.verified and row.proof == sha256(b"").hexdigest()
     assert merkle_manifest(one.limit(0), ["id", "text"], "lang", "id").count() == 0
+
+
+def test_word_codec_stays_exact_when_it_forgets_its_pieces(monkeypatch):
+    own = WordCodec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setattr(own, "LIMIT", 4)
+    for text in ("lanor mertos, vikdor!", "lanor mertos, pelum\xa0x", "", "vikdor! lanor"):
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(own.pieces) <= 5 + len(text.split(" "))
+
+
+def test_word_codec_takes_new_pieces_made_of_known_words():
+    own = WordCodec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text in ("lanor , mertos", "lanor, mertos,"):
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
