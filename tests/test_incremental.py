@@ -34,3 +34,9 @@ def test_rows_at_the_watermark_are_skipped(spark, data_dir):
     first = B.incremental_orders(None, raw)
     mark = B.high_watermark(first)
     assert B.after_high_watermark(raw, mark).count() == 0
+
+
+def test_events_are_not_sorted_before_they_are_dealt_by_key(spark, data_dir):
+    raw = read_raw(spark, str(data_dir / "sf0.001"), "raw_user_events")
+    before_exchange = B.bronze_user_events(raw)._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "FileScan" in before_exchange and "Sort" not in before_exchange
