@@ -22,11 +22,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.functions.columns import ts_lit
+from idweave.functions.columns import count_before, ts_lit
 from idweave.operators import bronze as B
 from idweave.plans.refresh import Run, new_store_root, scheduled_runs
 from idweave.session import cut_lineage
-from idweave.sources.parts import Merged, PartStore
+from idweave.sources.parts import Backlog, Merged, PartStore
 from idweave.sources.tables import RawTables
 
 LEDGER = "load_ledger"
@@ -41,12 +41,13 @@ class Feed:
     key: tuple[str, ...]
     clean: Callable[[DataFrame], DataFrame]
     latest: Callable[[DataFrame], DataFrame]
+    order: Sequence[str]
 
 
 FEEDS = {
-    "raw_user_events": Feed("bronze_user_events", ("event_id",), B.clean_events, B.dedupe_events),
-    "raw_orders": Feed("bronze_orders", ("order_id",), B.clean_orders, B.dedupe_orders),
-    "raw_identity_map": Feed("bronze_identity_map", ("old_user_id", "new_user_id"), B.clean_identity_map, B.dedupe_edges),
+    "raw_user_events": Feed("bronze_user_events", ("event_id",), B.clean_events, B.dedupe_events, B.EVENT_ORDER),
+    "raw_orders": Feed("bronze_orders", ("order_id",), B.clean_orders, B.dedupe_orders, B.ORDER_ORDER),
+    "raw_identity_map": Feed("bronze_identity_map", ("old_user_id", "new_user_id"), B.clean_identity_map, B.dedupe_edges, B.EDGE_ORDER),
 }
 
 
@@ -137,23 +138,41 @@ class BronzeLoader:
     def apply_each(self, runs: Sequence[Run]) -> None:
         """Apply a backlog attempt by attempt, publishing the tables after each.
 
-        The parts that each attempt touches are found for all of them at once.
+        Which rows the tables hold after each attempt is found for all of them in one pass, so
+        every row is written once, however many attempts there are.
         """
         last = self.store.note.get("started_at")
         waiting = [r for r in runs if last is None or r.started_at > _dt.datetime.fromisoformat(last)]
         if not waiting:
             return
         self.apply(waiting[0])  # also takes loads that earlier attempts missed
-        time, starts = F.col("ingestion_timestamp"), [r.started_at for r in waiting]
-        number = F.size(F.filter(F.array(*map(ts_lit, starts)), lambda t: t < time))
-        touched = [{table: set() for table in (LEDGER, *self.raw)} for _ in waiting]
-        for run, table, part in self._touches(self.landed.filter((time > ts_lit(starts[0])) & (time <= ts_lit(starts[-1]))), number.alias("run")).select(
-                "run", "table", "part").distinct().collect():
-            touched[run][table].add(part)
-        for n in range(1, len(waiting)):
-            landed = (time > ts_lit(starts[n - 1])) & (time <= ts_lit(starts[n]))
-            found = self.landed.filter(landed).withColumn("run_id", F.lit(waiting[n].run_id).cast("long"))
-            self._merge(waiting[n], found, landed, touched[n])
+        if len(waiting) == 1:
+            return
+        time, starts, later = F.col("ingestion_timestamp"), [r.started_at for r in waiting], waiting[1:]
+        landed = (time > ts_lit(starts[0])) & (time <= ts_lit(starts[-1]))
+        number = count_before(time, starts)
+        found = self.landed.filter(landed)
+        touched: dict[str, set[int]] = {table: set() for table in (LEDGER, *self.raw)}
+        for table, part in self._touches(found).distinct().collect():
+            touched[table].add(part)
+
+        def merge(name: str, rows: DataFrame, place: Sequence[str | Column], key: Sequence[str], order: Sequence[str], parts: set[int]) -> Backlog:
+            return self.store.merge_batches(name, rows.withColumn("batch", number), place, lambda both, batch, until: B.latest_by_batch(
+                both, key, order, batch, until), "batch", len(later), parts)
+
+        def bring(table: str) -> Backlog:
+            feed = FEEDS[table]
+            return merge(feed.bronze, feed.clean(self.raw[table].filter(landed & _has_key(feed))), feed.key, feed.key, feed.order, touched[table])
+
+        run_ids = F.array(*[F.lit(r.run_id).cast("long") for r in later])
+        entries = found.drop("parts").withColumn("run_id", F.element_at(run_ids, number))
+        with ThreadPoolExecutor(len(self.raw) + 1) as pool:
+            ledger = pool.submit(merge, LEDGER, entries, [_load_day()], ["table_name", *LOAD], ["ingestion_timestamp"], touched[LEDGER])
+            tables = list(pool.map(bring, self.raw))
+            entered = ledger.result()
+        for n, run in enumerate(later, 1):
+            self.store.turn_to(entered, n)
+            self._publish(run, {table.name: self.store.turn_to(table, n) for table in tables})
 
     def _touches(self, loads: DataFrame, *columns: Column) -> DataFrame:
         """``(table, part)`` of each stored part that some loads fall into, with more ``columns`` of the load."""
@@ -175,9 +194,12 @@ class BronzeLoader:
             entered = pool.submit(self.store.merge, LEDGER, found.drop("parts"), [_load_day()], lambda rows: rows, touched[LEDGER])
             merged = {FEEDS[table].bronze: counts for table, counts in zip(self.raw, pool.map(bring, self.raw))}
             entered.result()
+        self._publish(run, merged)
+        return merged
+
+    def _publish(self, run: Run, merged: dict[str, Merged]) -> None:
         self.store.commit(started_at=max(self.store.note.get("started_at", ""), run.started_at.isoformat()), run_id=run.run_id,
                           merged={table: counts.__dict__ for table, counts in merged.items()})
-        return merged
 
     def merge_log(self) -> DataFrame:
         """``(run_id, table_name, inserted_rows, replaced_rows)`` of every attempt applied, those that found nothing included.

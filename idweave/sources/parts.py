@@ -8,6 +8,9 @@ New parts are invisible until the next manifest names them, so tables merged tog
 together or not at all, and a job stopped anywhere leaves the last published state in force.
 Manifests are numbered and never overwritten: of two writers that start from the same state,
 the second fails.
+
+A backlog of batches is merged in one pass.  Each row is then written once, with the batches
+that it holds for, and every manifest says which batch its tables stand at.
 """
 
 from __future__ import annotations
@@ -16,15 +19,18 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 #: Holds the number of a row's part while it is written; also the name of the parts' folders.
 _PART = "_part"
 #: Stored with each row: whether the merge that wrote it also brought it.
 _NEW = "_new"
+#: Stored with each row of a backlog: the batch that brought it and the one that replaced it.
+_SINCE, _UNTIL = "_since", "_until"
 
 
 @dataclass(frozen=True)
@@ -41,6 +47,17 @@ class _Table:
     parts: dict[str, dict] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """The states of a table after each of several batches, number 0 being the one before them."""
+
+    name: str
+    before: _Table
+    touched: set[str]
+    parts: list[dict[str, dict]]
+    merged: list[Merged]
+
+
 class PartStore:
     """Tables in parts below one folder.  ``merge`` prepares changes, ``commit`` publishes them all at once."""
 
@@ -59,11 +76,11 @@ class PartStore:
 
     # --- manifests ----------------------------------------------------------------------
 
-    def refresh(self) -> None:
-        """Turn to the newest published state and forget changes not committed."""
+    def refresh(self, version: int | None = None) -> None:
+        """Turn to the newest published state, or an earlier one, and forget changes not committed."""
         folder = self._path(f"{self.root}/manifests")
         names = [s.getPath().getName() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
-        self.version = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        self.version = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0) if version is None else version
         published = self._load(self.version) if self.version else {"tables": {}, "note": {}}
         self._tables = {name: _Table(**t) for name, t in published["tables"].items()}
         #: What the last commit said about itself.
@@ -123,18 +140,28 @@ class PartStore:
 
     def _read(self, table: _Table, numbers: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(json.loads(table.schema))
-        folders = [table.parts[n]["folder"] for n in numbers if n in table.parts]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        stored: dict[int | None, list[str]] = {}
+        for part in (table.parts[n] for n in numbers if n in table.parts):
+            stored.setdefault(part.get("batch"), []).append(part["folder"])
+        found = []
+        for batch, folders in stored.items():
+            if batch is None:
+                found.append(self.spark.read.schema(schema).parquet(*folders))
+            else:
+                held = StructType([*schema.fields, StructField(_SINCE, IntegerType()), StructField(_UNTIL, IntegerType())])
+                found.append(self.spark.read.schema(held).parquet(*folders).filter(
+                    (F.col(_SINCE) <= batch) & (F.col(_UNTIL).isNull() | (F.col(_UNTIL) > batch))).drop(_SINCE, _UNTIL))
+        return reduce(DataFrame.union, found) if found else self.spark.createDataFrame([], schema)
 
     def place(self, *key: str | Column) -> Column:
         """Number of the part that rows with this key belong to."""
         return F.pmod(F.xxhash64(*key), F.lit(self.parts)).cast("int")
 
-    def merge(self, name: str, rows: DataFrame, key: Sequence[str | Column], reduce: Callable[[DataFrame], DataFrame],
+    def merge(self, name: str, rows: DataFrame, key: Sequence[str | Column], latest: Callable[[DataFrame], DataFrame],
               touched: Iterable[int] | None = None) -> Merged:
-        """Prepare a table's next state: its rows and the new ones, brought to one row per key by ``reduce``.
+        """Prepare a table's next state: its rows and the new ones, brought to one row per key by ``latest``.
 
-        ``reduce`` gets all rows of a key together and passes on whole rows.  Rows are dealt to
+        ``latest`` gets all rows of a key together and passes on whole rows.  Rows are dealt to
         parts by ``key``; it may be coarser than the table's own.  ``touched`` names the parts
         that ``rows`` fall into, where the caller knows them; otherwise ``rows`` is computed twice.
         """
@@ -149,7 +176,7 @@ class PartStore:
         if held:
             both = self._read(table, held).withColumn(_NEW, F.lit(False)).unionByName(both)
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        reduce(both).withColumn(_PART, self.place(*key)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
+        latest(both).withColumn(_PART, self.place(*key)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
         # Counted from what was written, so tasks that ran twice count once.
         counts = self.spark.read.schema(f"{_NEW} boolean, {_PART} int").parquet(folder).groupBy(_PART).agg(F.count("*").alias("rows"), F.count_if(F.col(_NEW)).alias("new")).collect()
         written = {str(r[_PART]): {"folder": f"{folder}/{_PART}={r[_PART]}", "rows": r["rows"]} for r in counts}
@@ -157,3 +184,45 @@ class PartStore:
         self._staged[name] = _Table(table.schema, {n: p for n, p in table.parts.items() if n not in numbers} | written)
         inserted = sum(r["rows"] for r in counts) - sum(table.parts[n]["rows"] for n in held)
         return Merged(inserted, sum(r["new"] for r in counts) - inserted)
+
+    def merge_batches(self, name: str, rows: DataFrame, key: Sequence[str | Column], latest: Callable[[DataFrame, str, str], DataFrame],
+                      batch: str, count: int, touched: Iterable[int]) -> Backlog:
+        """Prepare a table's states after each of ``count`` batches; :meth:`turn_to` stages one of them.
+
+        ``rows`` have the number of their batch, from 1, in the column ``batch``.  ``latest`` gets rows with the
+        names of two columns, their batch and the one to add: the batch that replaces a row, see
+        :func:`idweave.operators.bronze.latest_by_batch`.  The other arguments are those of :meth:`merge`.
+        """
+        table = self._tables.get(name) or _Table(rows.drop(batch).schema.json())
+        numbers = {str(n) for n in touched}
+        backlog = Backlog(name, table, numbers, [{} for _ in range(count + 1)], [Merged()] * (count + 1))
+        if not numbers:
+            return backlog
+        both, held = rows.withColumnRenamed(batch, _SINCE), numbers & table.parts.keys()
+        if held:
+            both = self._read(table, held).withColumn(_SINCE, F.lit(0)).unionByName(both)
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        latest(both, _SINCE, _UNTIL).withColumn(_PART, self.place(*key)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
+        written = self.spark.read.schema(f"{_SINCE} int, {_UNTIL} int, {_PART} int").parquet(folder)
+        changes = written.select(_PART, F.inline(F.array(
+            F.struct(F.col(_SINCE).alias("batch"), F.lit(1).alias("came"), F.lit(0).alias("went")),
+            F.struct(F.col(_UNTIL).alias("batch"), F.lit(0).alias("came"), F.lit(1).alias("went"))))).filter("batch IS NOT NULL")
+        rows_now: dict[str, int] = {}
+        counts: dict[int, list] = {}
+        for r in changes.groupBy("batch", _PART).agg(F.sum("came").alias("came"), F.sum("went").alias("went")).collect():
+            counts.setdefault(r["batch"], []).append(r)
+        for n in range(count + 1):
+            for r in counts.get(n, []):
+                part = str(r[_PART])
+                rows_now[part] = rows_now.get(part, 0) + r["came"] - r["went"]
+            went = sum(r["went"] for r in counts.get(n, []))
+            backlog.merged[n] = Merged(sum(r["came"] for r in counts.get(n, [])) - went, went)
+            backlog.parts[n] = {p: {"folder": f"{folder}/{_PART}={p}", "rows": k, "batch": n} for p, k in rows_now.items()}
+        self._own |= {p["folder"] for p in backlog.parts[count].values()}
+        return backlog
+
+    def turn_to(self, backlog: Backlog, batch: int) -> Merged:
+        """Stage a table's state after one batch of a backlog; returns what that batch did."""
+        others = {n: p for n, p in backlog.before.parts.items() if n not in backlog.touched}
+        self._staged[backlog.name] = _Table(backlog.before.schema, others | backlog.parts[batch])
+        return backlog.merged[batch]

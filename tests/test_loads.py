@@ -136,6 +136,20 @@ def test_merge_log_over_some_of_the_refreshes(spark, data_dir, tmp_path, dataset
         assert rows(loader.store.read(FEEDS[table].bronze).select(*job(seen).columns)) == rows(job(seen))
 
 
+def test_a_backlog_is_written_once_and_published_refresh_by_refresh(spark, write_raw):
+    more = [(4, dt.date(2024, 1, 9), 1, t(9, 1), t(9, 2), "success"), (5, dt.date(2024, 1, 10), 1, t(10), t(10, 1), "success")]
+    again = [order("o1", "13", t(9, 5)), order("o4", "2", t(9, 5)), order("o2", "7", t(9), "c.csv")]
+    root = write_raw(raw_orders=ORDERS + again, refresh_runs=RUNS + more)
+    loader = replay_merges(spark, root)
+    store, folders = loader.store, set()
+    for version, run in enumerate(scheduled_runs(RawTables(spark, root).runs)[1:], 2):
+        store.refresh(version)
+        full = B.bronze_orders(loader.raw["raw_orders"].filter(F.col("ingestion_timestamp") <= F.lit(run.started_at)))
+        assert rows(store.read("bronze_orders").select(*full.columns)) == rows(full) and store.row_count("bronze_orders") == full.count()
+        folders |= {folder.split("/_part=")[0] for folder in store.files("bronze_orders").values()}
+    assert version == 4 and len(folders) == 1
+
+
 def test_a_refresh_without_new_rows_is_logged(spark, write_raw):
     more = [(4, dt.date(2024, 1, 6), 1, t(6), t(6, 1), "success")]
     root = write_raw(raw_orders=ORDERS, refresh_runs=RUNS + more)
