@@ -1,7 +1,10 @@
 """The stored-table refresh reproduces the directly computed tables, with and without a crash."""
 
+from pyspark.sql import functions as F
+
+from idweave.operators.bronze import bronze_user_events
 from idweave.plans import jobs
-from idweave.plans.refresh import STORED_TABLES, replay_successful_runs, replay_with_failures
+from idweave.plans.refresh import STORED_TABLES, RefreshPipeline, replay_successful_runs, replay_with_failures, scheduled_runs
 from tests.compare import rows_of_spark
 import pytest
 
@@ -34,3 +37,14 @@ def test_restart_after_failure_reaches_the_same_state(spark, root, tmp_path):
     from idweave.plans.refresh import scheduled_runs
     pipe.refresh(scheduled_runs(pipe.raw.runs)[-1:])
     assert _rows(pipe.store.read("identity_history")) == before
+
+
+def test_a_stopped_refresh_adds_to_bronze_without_rewriting_it(spark, root, tmp_path):
+    pipe = RefreshPipeline(spark, root, str(tmp_path / "store"))
+    runs = scheduled_runs(pipe.raw.runs)
+    for run in (runs[0], runs[-1]):
+        pipe.refresh([run], stop_after_bronze=True)
+    folders = pipe.store._current("bronze_user_events")
+    assert len(folders) == 2 and spark.read.parquet(folders[1]).filter(F.col("ingestion_timestamp") <= F.lit(runs[0].started_at)).isEmpty()
+    seen = pipe.raw.events.filter(F.col("ingestion_timestamp") <= F.lit(runs[-1].started_at))
+    assert _rows(pipe.store.read("bronze_user_events")) == _rows(bronze_user_events(seen))
