@@ -14,25 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from idweave.functions.columns import ts_lit
+from idweave.functions.columns import count_before
 from idweave.operators import bronze as B
 from idweave.session import cut_lineage
 
 
 def first_refresh_after(day: F.Column, cutoffs: Sequence[_dt.datetime]) -> F.Column:
     """Number of the first refresh that started at or after the end of ``day``."""
-    starts = F.array(*[ts_lit(c) for c in cutoffs]) if cutoffs else F.array().cast("array<timestamp_ntz>")
-    return F.size(F.filter(starts, lambda start: start < day + F.expr("INTERVAL 1 DAY"))) + 1
+    return count_before(day + F.expr("INTERVAL 1 DAY"), cutoffs) + 1
 
 
 def events_first_published(raw_events: DataFrame, cutoffs: Sequence[_dt.datetime]) -> DataFrame:
     """``(user_id, event_timestamp, day, run)``: each day's events as the first refresh after it found them."""
-    starts = F.array(*[ts_lit(c) for c in cutoffs])
     seen = B.drop_null_keys(B.clean_events(raw_events), ["event_id"]).withColumn(
-        "lo", F.size(F.filter(starts, lambda start: start < F.col("ingestion_timestamp"))) + 1).filter(F.col("lo") <= len(cutoffs))
-    order = [c for c in B.EVENT_COLUMNS if c not in ("event_id", "ingestion_timestamp")]
-    held = B.latest_per_key(seen, ["event_id", "lo"], ["ingestion_timestamp", *order]).withColumn(
-        "hi", F.coalesce(F.lead("lo").over(Window.partitionBy("event_id").orderBy("lo")), F.lit(len(cutoffs) + 1)))
+        "lo", count_before(F.col("ingestion_timestamp"), cutoffs) + 1).filter(F.col("lo") <= len(cutoffs))
+    held = B.latest_by_batch(seen, ["event_id"], B.EVENT_ORDER, "lo", "hi").fillna(len(cutoffs) + 1, ["hi"])
     day = F.to_date("event_timestamp")
     return (held.withColumn("day", day).withColumn("run", first_refresh_after(day.cast("timestamp_ntz"), cutoffs))
             .filter("lo <= run AND run < hi").select("user_id", "event_timestamp", "day", "run"))

@@ -1,6 +1,8 @@
 import datetime as dt
 
-from idweave.functions.columns import hour_start, seconds_between
+from pyspark.sql import functions as F
+
+from idweave.functions.columns import count_before, hour_start, seconds_between
 from idweave.operators.activity import rolling_active_users
 
 
@@ -25,3 +27,11 @@ def test_hours_and_seconds_ignore_clock_changes(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (row.s, row.r, row.h) == (4509, -4510, dt.datetime(2024, 3, 31, 2))
+
+
+def test_starts_before_a_time_are_counted(spark):
+    starts = [dt.datetime(2024, 1, day) for day in (2, 3, 3, 7)]
+    times = [None, *[dt.datetime(2024, 1, day) for day in (1, 2, 3, 4, 7, 8)]]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, t timestamp_ntz").orderBy("i")
+    assert [r[0] for r in df.select(count_before(F.col("t"), starts)).collect()] == [0, 0, 0, 1, 3, 3, 4]
+    assert df.select(count_before(F.col("t"), [])).first()[0] == 0
