@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from idweave.operators import recommend
 from idweave.operators.recommend import product_recommendations
 from tests.compare import rows_of_spark
 
@@ -42,3 +43,13 @@ def test_large_baskets_give_the_same_partners_as_all_pairs(spark, large_basket):
 
 def test_no_purchases_give_no_recommendations(spark):
     assert product_recommendations(spark.createDataFrame([], "unified_customer_id string, product_id string")).count() == 0
+
+
+def test_many_large_baskets_leave_few_sets_of_accounts(spark):
+    draw = random.Random(7)
+    products = [f"p{i:02}" for i in range(30)]
+    purchases = [(f"kiosk{k:02}", p) for k in range(25) for p in draw.sample(products, 12 + k % 5)]
+    rows = spark.createDataFrame(purchases, "unified_customer_id string, product_id string")
+    apart = [r[0] for r in recommend.largest_baskets(rows, 10).collect()]
+    assert apart == ["kiosk04", "kiosk09", "kiosk14", "kiosk19"]
+    assert sorted(rows_of_spark(product_recommendations(rows, top=3, large_basket=10))) == by_hand(purchases, 3)
