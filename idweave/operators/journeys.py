@@ -62,8 +62,9 @@ def order_journeys(orders: DataFrame, events: DataFrame) -> DataFrame:
     later = Window.partitionBy("unified_customer_id").orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
     following = both.groupBy(*_HOUR).agg(F.min("_order").alias("_first")).select(*_HOUR, F.last("_first", ignorenulls=True).over(later).alias("_following"))
     back = Window.partitionBy(*_HOUR).orderBy(F.desc("_at"), F.desc_nulls_last("_order")).rowsBetween(Window.unboundedPreceding, 0)
-    led = (both.withColumn("_next", F.last("_order", ignorenulls=True).over(back)).filter("_order IS NULL").join(following, _HOUR)
-           .withColumn("order_id", F.coalesce("_next", "_following")["order_id"]).filter("order_id IS NOT NULL"))
+    # Stored, as three counts read it and events should be sorted once only.
+    led = cut_lineage(both.withColumn("_next", F.last("_order", ignorenulls=True).over(back)).filter("_order IS NULL").join(following, _HOUR)
+                      .select(F.coalesce("_next", "_following")["order_id"].alias("order_id"), "_at", "session_id", "viewed").filter("order_id IS NOT NULL"))
     # Repeats go first, so that an order with very many events is counted by many tasks.
     counts = led.groupBy("order_id").agg(F.count("*").alias("events"), F.min("_at").alias("journey_start"))
     sessions = led.select("order_id", "session_id").distinct().groupBy("order_id").agg(F.count("session_id").alias("sessions"))
