@@ -219,14 +219,19 @@ class BronzeLoader:
         return stored.unionByName(waiting).select("table_name", *LOAD, "run_id", "load_rows")
 
 
-def replay_loads(spark: SparkSession, raw_root: str, store_root: str | None = None, together: int = 16) -> BronzeLoader:
-    """Apply all of the scheduler's attempts as they happened, up to ``together`` of them in one pass.
+def replay_loads(spark: SparkSession, raw_root: str, store_root: str | None = None, together: int | None = None) -> BronzeLoader:
+    """Apply all of the scheduler's attempts as they happened.
 
+    The tables are published after every attempt, though each row is written once.  ``together``
+    merges and publishes up to so many attempts at a time instead, and rewrites the tables for each group.
     An attempt that failed did so after the bronze tables were written, so its loads count.
     """
     raw = RawTables(spark, raw_root)
     loader = BronzeLoader(spark, raw, store_root or new_store_root(spark), parts_for(spark, raw_root))
     attempts = scheduled_runs(raw.runs, only_successful=False)
+    if together is None:
+        loader.apply_each(attempts)
+        return loader
     for i in range(0, len(attempts), together):
         loader.apply(*attempts[i:i + together])
     return loader

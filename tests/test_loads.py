@@ -93,6 +93,17 @@ def test_every_load_is_applied_by_the_first_attempt_that_sees_it(spark, write_ra
     assert {r.order_id: r.order_amount for r in loader.store.read("bronze_orders").collect()} == {"o1": 12, "o2": 7}
 
 
+def test_a_replay_publishes_every_attempt_and_writes_each_table_once(spark, write_raw):
+    root = write_raw(raw_orders=ORDERS, raw_identity_map=SWAPS, refresh_runs=RUNS + [(4, dt.date(2024, 1, 6), 1, t(6), t(6, 1), "failed")])
+    loader = replay_loads(spark, root)
+    assert rows(loader.ledger()) == sorted(EXPECTED, key=repr)
+    assert loader.store.version == 4 and loader.store.row_count(LEDGER) == 5
+    folders = {f.split("/_part=")[0] for n in range(2, 5) for f in (loader.store.refresh(n), *loader.store.files("bronze_orders").values())[1:]}
+    # The first attempt stores what had landed by then; one pass writes what all others bring.
+    assert len(folders) <= 2
+    assert {r.order_id: r.order_amount for r in loader.store.read("bronze_orders").collect()} == {"o1": 12, "o2": 7}
+
+
 def test_a_load_stamped_before_the_last_attempt_is_not_missed(spark, write_raw, tmp_path):
     root = write_raw(raw_orders=ORDERS[:4])
     loader = BronzeLoader(spark, RawTables(spark, root), str(tmp_path / "store"))
