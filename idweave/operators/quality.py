@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.columns import DEFAULT_AS_OF, trim_spaces, ts_lit, whole_amount
+from idweave.session import cut_lineage
 
 # Accepted event types and order statuses of the bronze tables, case-sensitive.
 ACCEPTED_EVENT_TYPES = ("purchase", "view", "add_to_cart", "click", "VIEW", "View", "Purchase", "PURCHASE",
@@ -159,9 +160,14 @@ def _reasons(checks: Sequence[tuple[str, Column]]) -> Column:
 
 def event_rule_reasons(raw_events: DataFrame, customers: DataFrame, raw_edges: DataFrame,
                        as_of: str | _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Every raw event with the sorted list of bronze rules it breaks (possibly empty)."""
-    known = known_user_ids(customers, raw_edges).select(F.col("user_id").alias("_known"), F.lit(True).alias("_k"))
-    joined = raw_events.join(known, raw_events["user_id"] == known["_known"], "left")
+    """Every raw event with the sorted list of bronze rules it breaks (possibly empty).
+
+    The unknown users among the events are found first.  They are few next to all known IDs, so
+    events need not be shuffled and sorted by user, which would bring those of a shared account together.
+    """
+    users = raw_events.select("user_id").dropna().distinct()
+    unknown = cut_lineage(users.join(known_user_ids(customers, raw_edges), "user_id", "left_anti").withColumnRenamed("user_id", "_unknown"))
+    joined = raw_events.join(unknown, raw_events["user_id"] == unknown["_unknown"], "left")
     etype = F.lower(trim_spaces("event_type"))
     checks = [
         ("null_event_id", F.col("event_id").isNull()),
@@ -171,7 +177,7 @@ def event_rule_reasons(raw_events: DataFrame, customers: DataFrame, raw_edges: D
         ("bad_event_type", etype.isNotNull() & ~etype.isin(*VALID_EVENT_TYPES)),
         ("null_event_timestamp", F.col("event_timestamp").isNull()),
         ("future_event", F.coalesce(F.col("event_timestamp") > ts_lit(as_of), F.lit(False))),
-        ("unknown_user", F.col("user_id").isNotNull() & F.col("_k").isNull()),
+        ("unknown_user", F.col("_unknown").isNotNull()),
     ]
     return joined.select(*[raw_events[c] for c in raw_events.columns], _reasons(checks).alias("reasons"))
 
