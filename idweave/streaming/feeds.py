@@ -44,6 +44,9 @@ class BatchState:
     batch and that folder, and this alone puts the new state in force.  A batch stopped
     anywhere before leaves the state of the previous batch as it was, and is applied again
     in full.
+
+    A table that only gains rows is added to: each batch writes its own rows, and the record
+    also names the folders of the batches before it, so work doesn't grow with the state.
     """
 
     def __init__(self, store: TableStore, job: str):
@@ -52,17 +55,26 @@ class BatchState:
         record = None if last is None else last.first()
         self.batch_id = -1 if record is None else record["batch_id"]
         self._current = None if record is None else record["folder"]
+        self._added = {} if record is None else record["added"]
         self._next = f"{job}/{uuid.uuid4().hex}"
 
     def read(self, name: str) -> DataFrame | None:
         """A table as the last complete batch left it."""
-        return None if self._current is None else self.store.read(f"{self._current}/{name}")
+        if self._current is None:
+            return None
+        return self.store.read_added(*[f"{folder}/{name}" for folder in self._added.get(name, [self._current])])
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         return self.store.write(f"{self._next}/{name}", df)
 
+    def add(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a table; returns these rows alone, as stored."""
+        self._added = {**self._added, name: [*self._added.get(name, []), self._next]}
+        return self.write(name, df)
+
     def commit(self, batch_id: int) -> None:
-        record = self.store.spark.createDataFrame([(batch_id, self._next)], "batch_id long, folder string")
+        record = self.store.spark.createDataFrame(
+            [(batch_id, self._next, self._added)], "batch_id long, folder string, added map<string, array<string>>")
         self.store.write(f"{self.job}/batches", record)
 
 
@@ -82,18 +94,21 @@ def bronze_events_handler(store: TableStore):
         tables = BatchState(store, "bronze_user_events")
         if batch_id <= tables.batch_id:
             return
-        state = tables.read("bronze_user_events")
-        fresh = B.bronze_user_events(batch)
-        merged = fresh if state is None else B.dedupe_events(state.unionByName(fresh))
-        tables.write("bronze_user_events", merged.select(*B.EVENT_COLUMNS))
+        tables.add("event_deliveries", B.drop_null_keys(B.clean_events(batch), ["event_id"]).select(*B.EVENT_COLUMNS))
         tables.commit(batch_id)
     return apply
 
 
+def stored_bronze_events(store: TableStore) -> DataFrame | None:
+    """Bronze events after the last complete batch: each event's latest delivery takes the place of earlier ones."""
+    deliveries = BatchState(store, "bronze_user_events").read("event_deliveries")
+    return None if deliveries is None else B.dedupe_events(deliveries)
+
+
 def stream_bronze_user_events(spark: SparkSession, source: str, store_root: str, checkpoint: str) -> DataFrame:
     store = TableStore(spark, store_root)
     _run(raw_stream(spark, source, "raw_user_events"), bronze_events_handler(store), checkpoint)
-    return BatchState(store, "bronze_user_events").read("bronze_user_events")
+    return stored_bronze_events(store)
 
 
 # --- daily revenue --------------------------------------------------------------------------

@@ -68,6 +68,17 @@ def test_batch_stopped_after_any_write_is_applied_once(spark, tmp_path, job, sch
         assert {r.event_id for r in state.read("seen_event_ids").collect()} == {"e0", "e1", "e2", "e3", "e4", "e5"}
 
 
+def test_a_batch_of_events_writes_its_own_rows_only(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    for number, rows in enumerate(EVENTS):
+        S.bronze_events_handler(store)(spark.createDataFrame(rows, RAW_USER_EVENTS), number)
+    stored = lambda table: spark.read.parquet(str(tmp_path / "store" / "*" / "*" / table / "*")).count()
+    assert stored("event_deliveries") == 8
+    latest = {(r.event_id, r.event_type, r.event_timestamp) for r in S.stored_bronze_events(store).collect()}
+    assert latest == {("e0", "view", t(1, 1)), ("e1", "click", t(2, 10, 5)), ("e2", "view", t(8, 23, 59)), ("e3", "view", t(9)),
+                      ("e4", "view", t(2, 10)), ("e5", "view", t(8, 23, 30))}
+
+
 def test_sessions_run_across_hours_and_midnight(spark):
     times = [t(1, 23, 50), t(2, 0, 15), t(2, 0, 45), t(2, 1, 16)]
     events = spark.createDataFrame([("U1", x) for x in times], "user_id string, event_timestamp timestamp_ntz")
