@@ -190,7 +190,9 @@ def hourly_counts_handler(store: TableStore, lateness: _dt.timedelta):
         first = rows.withColumn("_k", F.row_number().over(order)).filter(F.col("_k") == 1).drop("_k")
         seen = tables.read("seen_event_ids")
         if seen is not None:
-            first = first.join(seen, "event_id", "left_anti")
+            first = first.join(seen.select("event_id"), "event_id", "left_anti")
+        # IDs are kept for good: a redelivery may carry a later time than the event had at first.
+        first = tables.add("seen_event_ids", first)
         # Watermark per load: greatest kept time of all earlier loads minus the bound.
         mark = tables.read("event_time_mark")
         carried = None if mark is None else mark.first()["max_ts"]
@@ -210,10 +212,6 @@ def hourly_counts_handler(store: TableStore, lateness: _dt.timedelta):
         tables.write("hourly_event_counts", merged)
         new_max = counted.agg(F.max("event_timestamp")).first()[0]
         top = max([t for t in (carried, new_max) if t is not None], default=None)
-        # IDs are kept for good: a redelivery may carry a later time than the event had at first.
-        ids = first.select("event_id")
-        ids = ids if seen is None else seen.unionByName(ids)
-        tables.write("seen_event_ids", ids)
         tables.write("event_time_mark", store.spark.createDataFrame([(top,)], T.StructType(
             [T.StructField("max_ts", T.TimestampNTZType())])))
         tables.commit(batch_id)

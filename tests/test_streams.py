@@ -71,9 +71,10 @@ def test_batch_stopped_after_any_write_is_applied_once(spark, tmp_path, job, sch
 def test_a_batch_of_events_writes_its_own_rows_only(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     for number, rows in enumerate(EVENTS):
-        S.bronze_events_handler(store)(spark.createDataFrame(rows, RAW_USER_EVENTS), number)
+        for handler in (S.bronze_events_handler(store), S.hourly_counts_handler(store, dt.timedelta(hours=48))):
+            handler(spark.createDataFrame(rows, RAW_USER_EVENTS), number)
     stored = lambda table: spark.read.parquet(str(tmp_path / "store" / "*" / "*" / table / "*")).count()
-    assert stored("event_deliveries") == 8
+    assert (stored("event_deliveries"), stored("seen_event_ids")) == (8, 6)
     latest = {(r.event_id, r.event_type, r.event_timestamp) for r in S.stored_bronze_events(store).collect()}
     assert latest == {("e0", "view", t(1, 1)), ("e1", "click", t(2, 10, 5)), ("e2", "view", t(8, 23, 59)), ("e3", "view", t(9)),
                       ("e4", "view", t(2, 10)), ("e5", "view", t(8, 23, 30))}
