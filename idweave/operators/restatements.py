active_user_restatements: deal raw events out once

Symptom: active_user_restatements shuffled ten times the size of its input, and its files filled the disk before it ended.
Evidence: Over 0.10 GB of raw tables, raw events were read and dealt out by event three times, 240 MB each, and every unchanged event then went through the identity join twice.
Fix: Today's table and the first publications share one shuffle by event, and an event that has not changed since is one row for both counts.
Effect: at 1 GB of input CPU 2550 -> 1731 s, shuffle 10.98 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.68 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 878 -> 621 MB; at 6 GB of input CPU 13045 -> 8780 s, shuffle 70.80 -> 34.42 GB, spill 25.44 -> 25.36 GB, read 21.97 -> 10.22 GB, longest task 87 -> 81 s, peak JVM execution memory of a task 1149 -> 1149 MB; with hot keys, at 1 GB of input CPU 2433 -> 1650 s, shuffle 10.78 -> 4.87 GB, spill 0.12 -> 0.00 GB, read 3.57 -> 1.66 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 945 -> 807 MB.

@@ -25,13 +25,15 @@ def first_refresh_after(day: F.Column, cutoffs: Sequence[_dt.datetime]) -> F.Col
 
 
 def events_first_published(raw_events: DataFrame, cutoffs: Sequence[_dt.datetime]) -> DataFrame:
-    """``(user_id, event_timestamp, day, run)``: each day's events as the first refresh after it found them."""
-    seen = B.drop_null_keys(B.clean_events(raw_events), ["event_id"]).withColumn(
-        "lo", count_before(F.col("ingestion_timestamp"), cutoffs) + 1).filter(F.col("lo") <= len(cutoffs))
-    held = B.latest_by_batch(seen, ["event_id"], B.EVENT_ORDER, "lo", "hi").fillna(len(cutoffs) + 1, ["hi"])
-    day = F.to_date("event_timestamp")
-    return (held.withColumn("day", day).withColumn("run", first_refresh_after(day.cast("timestamp_ntz"), cutoffs))
-            .filter("lo <= run AND run < hi").select("user_id", "event_timestamp", "day", "run"))
+    """``(user_id, event_timestamp, run, first, last)``: events as the first refresh after their day found them, and as they are now.
+
+    An event that has not changed since is one row, both ``first`` and ``last``.
+    """
+    seen = B.drop_null_keys(B.clean_events(raw_events), ["event_id"]).withColumn("lo", count_before(F.col("ingestion_timestamp"), cutoffs) + 1)
+    held = B.latest_by_batch(seen, ["event_id"], B.EVENT_ORDER, "lo", "hi").filter("event_timestamp IS NOT NULL")
+    run = first_refresh_after(F.to_date("event_timestamp").cast("timestamp_ntz"), cutoffs)
+    return held.withColumn("run", run).select(
+        "user_id", "event_timestamp", "run", F.expr("lo <= run AND (hi IS NULL OR run < hi)").alias("first"), F.col("hi").isNull().alias("last"))
 
 
 def identities_at_run(segments: DataFrame) -> DataFrame:
@@ -53,25 +55,20 @@ def identities_at_run(segments: DataFrame) -> DataFrame:
     return versions.unionByName(mapping)
 
 
-def active_user_restatements(raw_events: DataFrame, bronze_events: DataFrame, segments: DataFrame, daily: DataFrame, runs: DataFrame,
+def active_user_restatements(raw_events: DataFrame, segments: DataFrame, daily: DataFrame, runs: DataFrame,
                              cutoffs: Sequence[_dt.datetime]) -> DataFrame:
     """First and present active-user count of each day, and how much events and identities changed it.
 
     ``segments`` is the mapping over the refreshes that started at ``cutoffs``, ``daily`` today's
     counts, ``runs`` the scheduler's log.  Days that no refresh has followed yet are left out.
     """
-    day = F.to_date("event_timestamp")
-    today = bronze_events.filter("event_timestamp IS NOT NULL").select(
-        "user_id", "event_timestamp", day.alias("day"), first_refresh_after(day.cast("timestamp_ntz"), cutoffs).alias("run"))
-    facts = today.withColumn("first", F.lit(False))
-    if cutoffs:
-        facts = facts.union(events_first_published(raw_events, cutoffs).withColumn("first", F.lit(True)))
     known = identities_at_run(segments)
     at = F.col("event_timestamp")
     holds = ((F.col("user_id") == F.col("_user")) & (F.col("lo") <= F.col("run")) & (F.col("hi").isNull() | (F.col("run") < F.col("hi")))
              & (F.col("since").isNull() | (F.col("since") <= at)) & (F.col("until").isNull() | (at < F.col("until")) | (F.col("run") < F.col("closed"))))
-    users = facts.filter(F.col("run") <= len(cutoffs)).join(known, holds).select("day", "first", "unified_customer_id").distinct()
-    counts = users.groupBy("day").agg(F.count_if("first").alias("first_dau"), F.count_if(~F.col("first")).alias("replayed"))
+    users = events_first_published(raw_events, cutoffs).join(known, holds).groupBy(
+        F.to_date("event_timestamp").alias("day"), "unified_customer_id").agg(F.bool_or("first").alias("first"), F.bool_or("last").alias("last"))
+    counts = users.groupBy("day").agg(F.count_if("first").alias("first_dau"), F.count_if("last").alias("replayed"))
     numbered = runs.filter("state = 'success'").select("run_id", F.row_number().over(Window.orderBy("started_at", "run_id")).alias("run"))
     final = daily.filter("event_date IS NOT NULL").select(F.to_date("event_date").alias("day"), F.col("dau_unique").alias("final_dau"),
                                                          first_refresh_after(F.col("event_date"), cutoffs).alias("run"))

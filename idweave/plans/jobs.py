@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from idweave.functions.columns import DEFAULT_AS_OF
 from idweave.operators import activity as A
 from idweave.operators import approx as X
+from idweave.operators import bronze as B
 from idweave.operators import cohorts as C
 from idweave.operators import customers as M
 from idweave.operators import enrich as E
@@ -176,7 +177,10 @@ def active_user_restatements(spark: SparkSession, root: str) -> DataFrame:
     """How each day's active-user count changed since it was first published, and why."""
     from idweave.operators.restatements import active_user_restatements as restate
     lay = Layers(spark, root)
-    return restate(lay.raw.events, lay.bronze_events, lay.history_segments, A.daily_active_users(lay.events_pit), lay.raw.runs, lay.run_cutoffs)
+    # Dealt out by event once, for the present table and for what earlier refreshes saw.
+    deliveries = lay.raw.events.repartition("event_id")
+    today = E.events_point_in_time(B.bronze_user_events(deliveries), lay.identity_history, lay.identity_current)
+    return restate(deliveries, lay.history_segments, A.daily_active_users(today), lay.raw.runs, lay.run_cutoffs)
 
 
 # --- customers ----------------------------------------------------------------------------

@@ -80,6 +80,22 @@ def test_restated_counts_tell_late_events_from_merged_identities(spark, write_ra
     assert rows(jobs.active_user_restatements(spark, root)) == [(dt.date(2024, 1, 2), 1, 2, 1, -1, 2)]
 
 
+def test_restated_counts_follow_corrected_events(spark, write_raw):
+    root = write_raw(
+        raw_user_events=[
+            event("e1", "A", t(2, 10), t(2, 11)), event("e1", "A", t(2, 10), t(2, 11)), event("e1", "B", t(2, 10), t(5)),    # delivered twice, then given to B
+            event("e2", "C", t(2, 12), t(2, 13)), event("e2", "C", t(4, 12), t(5)),    # moved to another day
+            event("e3", None, t(2), t(2, 1)), event(None, "C", t(2), t(2, 1)), event("e4", "C", None, t(2, 1)), event("e5", "nobody", t(6), t(6, 1)),
+            event("e6", "A", t(9), t(9, 1)), event("e6", "B", t(9), t(12))],    # corrected after the last refresh
+        customer_base=[("A",), ("B",), ("C",), (None,)], refresh_runs=[run(1, 3), run(2, 10)])
+    assert rows(jobs.active_user_restatements(spark, root)) == [
+        (dt.date(2024, 1, 2), 1, 2, -1, 0, 1), (dt.date(2024, 1, 4), 2, 1, 0, 0, 1), (dt.date(2024, 1, 6), 2, 0, 0, 0, 0), (dt.date(2024, 1, 9), 2, 1, 0, 0, 1)]
+
+
+def test_no_refresh_restates_nothing(spark, write_raw):
+    assert rows(jobs.active_user_restatements(spark, write_raw(raw_user_events=[event("e1", "A", t(2))], customer_base=[("A",)]))) == []
+
+
 def test_later_refreshes_never_change_an_earlier_answer(spark, write_raw):
     root = restated(write_raw, run(2, 10))
     start = t(1)

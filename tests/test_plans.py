@@ -29,3 +29,10 @@ def test_raw_scan_prunes_columns(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     read = re.findall(r"ReadSchema: struct<(.*?)>", plan)
     assert read and not any(read)
+
+
+def test_restatements_deal_out_raw_events_once(spark, data_dir):
+    df = jobs.active_user_restatements(spark, str(data_dir / "sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet .*raw_user_events", final)) == 1
