@@ -1,8 +1,10 @@
 """Data-test results over the refreshes, and why identities changed.  All rows are made up for the tests."""
 
 from idweave.plans import jobs
-from idweave.plans.outcomes import OutcomeLog, replay_outcomes
+from idweave.operators import bronze as B
+from idweave.plans.outcomes import OutcomeLog, held_rows, replay_outcomes
 from idweave.plans.refresh import RefreshPipeline, scheduled_runs
+from idweave.sources.tables import RawTables
 from tests.test_customer_reports import event, order, run, rows, swap, t
 
 
@@ -32,6 +34,16 @@ def test_past_refreshes_report_what_each_found_in_its_own_tables(spark, write_ra
     assert {r.outcome for r in pipe.outcomes.outcomes().collect()} == {"failed"}
 
 
+def test_states_are_sorted_once_after_one_shuffle(spark, write_raw):
+    root = write_raw(raw_user_events=[
+        event("e1", "A", t(1), t(2)), event("e1", "A", t(1), t(2)), event("e1", "B", t(1), t(2)), event("e1", None, t(1), t(4)), event("e1", "A", t(1), t(9)),
+        event("e2", "A", None, t(3)), event(None, "A", t(1), t(2))])
+    held = held_rows(B.clean_events(RawTables(spark, root).events), ["event_id"], B.EVENT_COLUMNS, [t(3), t(5)])
+    assert rows(held.select("event_id", "user_id", "lo", "hi")) == sorted([("e1", "B", 1, 2), ("e1", None, 2, 3), ("e2", "A", 1, 3)], key=repr)
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
+
+
 def test_a_log_opened_again_goes_on_where_it_ended(spark, tmp_path):
     folder = str(tmp_path / "log")
     assert OutcomeLog(spark, folder).results().count() == 0
